@@ -5,19 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.sources.export_csv import csv_field_count, ends_inside_quote, read_export_files
-from chargeflow.sources.store import read_table, write_table
+from chargeflow.plans.session import use_utc
+from chargeflow.sources.export_csv import (
+    csv_field_count,
+    ends_inside_quote,
+    read_export_files,
+    read_export_lines,
+)
+from chargeflow.sources.store import read_table, shared_work_dir, write_table
+from chargeflow.sources.tables import read_input_table
 
 EXPECTED_FIELDS = 6
 
 
-def ingest_exports(spark: SparkSession, export_location: str, bronze_dir: str) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession,
+    export_location: str,
+    bronze_dir: str,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
     """Parse every export file under ``export_location`` and store it as the bronze table.
 
     Each run publishes a complete new version of the table, so a run stopped midway and
-    then repeated leaves the same table as one clean run. Returns the stored table.
+    then repeated leaves the same table as one clean run. With ``quarantine_dir`` the
+    malformed lines of the same files are stored there as well. Returns the stored table.
     """
     write_table(read_export_files(spark, export_location), bronze_dir)
+    if quarantine_dir is not None:
+        write_table(malformed_lines(read_export_lines(spark, export_location)), quarantine_dir)
     return read_table(spark, bronze_dir)
 
 
@@ -39,7 +54,15 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_malformed_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Store the malformed export lines (next to the bronze table) and return them."""
+def quarantine_export_lines(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Quarantine the malformed lines of the recorded export (``cp_log_lines``).
+
+    The quarantine is stored beside where the bronze table of the same run goes.
+    """
+    use_utc(spark)
+    lines = read_input_table(spark, tables_root, "cp_log_lines").dropDuplicates(
+        ["file_name", "line_no"]
+    )
+    quarantine_dir = f"{shared_work_dir(spark, 'bronze')}/bronze_quarantine"
     write_table(malformed_lines(lines), quarantine_dir)
-    return read_table(lines.sparkSession, quarantine_dir)
+    return read_table(spark, quarantine_dir)

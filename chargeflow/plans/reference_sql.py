@@ -185,3 +185,24 @@ SELECT m.*, k.total_parking_time
 FROM ({SESSION_MEASURES}) m LEFT JOIN ({TRANSACTION_PARKING_TIME}) k
   ON m.transaction_id = k.transaction_id
 """
+
+# Export lines whose field count (commas outside quoted stretches, plus one) is not six, or
+# that end inside an unclosed quote; the header line and empty lines are not counted.
+MALFORMED_EXPORT_LINES = r"""
+WITH l AS (
+  SELECT DISTINCT file_name, line_no, line FROM cp_log_lines WHERE line_no <> 1 AND line <> ''
+), c AS (
+  SELECT *, regexp_replace(line, '"(?:[^"\\]|\\.)*(?:"|\\?$)', '', 'g') AS bare,
+    regexp_matches(line, '^(?:[^"]|"(?:[^"\\]|\\.)*")*"(?:[^"\\]|\\.)*\\?$') AS open_quote
+  FROM l
+)
+SELECT file_name, line_no, (length(bare) - length(replace(bare, ',', '')) + 1)::INTEGER AS fields, line
+FROM c WHERE (length(bare) - length(replace(bare, ',', '')) + 1) <> 6 OR open_quote
+"""
+
+SILVER_FANOUT = f"""
+SELECT 'StartTransactionRequest' AS table_name, count(*)::BIGINT AS row_count FROM ({START_REQUESTS})
+UNION ALL SELECT 'StartTransactionResponse', count(*)::BIGINT FROM ({START_RESPONSES})
+UNION ALL SELECT 'StopTransactionRequest', count(*)::BIGINT FROM ({STOP_REQUESTS})
+UNION ALL SELECT 'MeterValuesRequest', count(*)::BIGINT FROM ({METER_SAMPLES})
+"""

@@ -7,6 +7,7 @@ from chargeflow.sources.export_csv import (
     csv_field_count,
     ends_inside_quote,
     read_export_files,
+    read_export_lines,
 )
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "csv_field_count",
     "ends_inside_quote",
     "read_export_files",
+    "read_export_lines",
 ]

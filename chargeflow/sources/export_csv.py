@@ -59,3 +59,21 @@ def csv_field_count(line: Column) -> Column:
 def ends_inside_quote(line: Column) -> Column:
     """True when the line ends inside a quoted field that was never closed."""
     return line.rlike(_OPEN_AT_END)
+
+
+def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every export file under ``location`` as ``file_name, line_no, line`` (1-based lines).
+
+    A gzip file cannot be split, so a file is read by one task in any case; reading it whole
+    gives its line numbers, which a line-split read would lose.
+    """
+    files = (
+        spark.read.option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .text(location)
+        .select(F.input_file_name().alias("file_name"), "value")
+    )
+    body = F.regexp_replace("value", r"\n$", "")
+    return files.select(
+        "file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
+    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
