@@ -206,3 +206,26 @@ UNION ALL SELECT 'StartTransactionResponse', count(*)::BIGINT FROM ({START_RESPO
 UNION ALL SELECT 'StopTransactionRequest', count(*)::BIGINT FROM ({STOP_REQUESTS})
 UNION ALL SELECT 'MeterValuesRequest', count(*)::BIGINT FROM ({METER_SAMPLES})
 """
+
+DISTINCT_SESSIONS = f"(SELECT DISTINCT * FROM ({GOLD_CHARGE_SESSIONS}))"
+
+REGISTRY_LATEST = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY charge_point_id ORDER BY updated_at DESC) AS rn,
+    count(*) OVER (PARTITION BY charge_point_id) AS n
+  FROM (SELECT DISTINCT * FROM charge_points)
+) WHERE rn = 1
+"""
+
+REGISTRY_LATEST_WITH_VERSIONS = f"""
+SELECT * EXCLUDE (n), n::BIGINT AS versions FROM ({REGISTRY_LATEST})
+"""
+
+SESSIONS_WITH_SITE = f"""
+(SELECT s.*, r.site_id FROM {DISTINCT_SESSIONS} s
+ LEFT JOIN ({REGISTRY_LATEST}) r ON s.charge_point_id = r.charge_point_id)
+"""
+
+
+def tag(x: str) -> str:
+    return f"upper(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
