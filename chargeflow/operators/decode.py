@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from chargeflow.functions.numbers import int_text, round2
 from chargeflow.functions.time import parse_instant
 from chargeflow.operators.kinds import (
+    BOOT_REPORT,
     METER_REQUEST,
+    STATUS_REPORT,
     START_REQUEST,
     START_RESPONSE,
     STOP_REQUEST,
@@ -118,3 +120,39 @@ def total_power_samples(samples: DataFrame) -> DataFrame:
     return samples.where((F.col("measurand") == TOTAL_POWER) & F.col("phase").isNull()).select(
         "message_id", "charge_point_id", "transaction_id", "connector_id", "timestamp", "value"
     )
+
+
+def status_reports(log: DataFrame) -> DataFrame:
+    """Connector status notifications: connector, status, error code and event time."""
+    return _decoded(log, STATUS_REPORT).select(
+        "message_id",
+        "charge_point_id",
+        "write_timestamp",
+        F.col("b.connector_id").alias("connector_id"),
+        F.col("b.status").alias("status"),
+        F.col("b.error_code").alias("error_code"),
+        parse_instant(F.col("b.timestamp")).alias("timestamp"),
+    )
+
+
+def boot_reports(log: DataFrame) -> DataFrame:
+    """Boot notifications whose body is a JSON object, with the hardware they report."""
+    return (
+        route(log, BOOT_REPORT)
+        .where(F.json_object_keys("body").isNotNull())
+        .select(
+            "message_id",
+            "charge_point_id",
+            "write_timestamp",
+            F.from_json("body", BOOT_REPORT.body_schema).alias("b"),
+        )
+        .select(
+            "message_id",
+            "charge_point_id",
+            "write_timestamp",
+            F.col("b.charge_point_vendor").alias("vendor"),
+            F.col("b.charge_point_model").alias("model"),
+            F.col("b.firmware_version").alias("firmware_version"),
+            F.col("b.charge_point_serial_number").alias("serial"),
+        )
+    )

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargeflow.operators.keys import KEY, pack, unpack
+
 DEFAULT_CHUNK_SECONDS = 86_400
 
 
@@ -32,34 +34,31 @@ def merge_intervals(
     Returns ``keys..., merged_start, merged_end``. ``start`` and ``end`` must be non-NULL.
     """
     keys = list(keys)
-    rows = df.select(*keys, F.col(start).alias("_s"), F.col(end).alias("_e")).withColumn(
+    rows = pack(df.select(*keys, F.col(start).alias("_s"), F.col(end).alias("_e")), keys).withColumn(
         "_chunk", _chunk("_s", chunk_seconds)
     )
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_s", "_e")
+    in_chunk = Window.partitionBy(KEY, "_chunk").orderBy("_s", "_e")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("_local_reach", F.max("_e").over(before))
-    reach = rows.groupBy(*keys, "_chunk").agg(F.max("_e").alias("_chunk_reach"))
-    across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = reach.select(*keys, "_chunk", F.max("_chunk_reach").over(across).alias("_carried_reach"))
-    flagged = local.join(carried, [*keys, "_chunk"]).withColumn(
+    reach = rows.groupBy(KEY, "_chunk").agg(F.max("_e").alias("_chunk_reach"))
+    across = Window.partitionBy(KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = reach.select(KEY, "_chunk", F.max("_chunk_reach").over(across).alias("_carried_reach"))
+    flagged = local.join(carried, [KEY, "_chunk"]).withColumn(
         "_opens",
         F.coalesce(F.col("_s") > F.greatest("_local_reach", "_carried_reach"), F.lit(True)),
     )
     label = F.when(F.col("_opens"), F.col("_s"))
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     labelled = flagged.withColumn("_label", F.last(label, ignorenulls=True).over(upto))
-    tails = flagged.where("_opens").groupBy(*keys, "_chunk").agg(F.max("_s").alias("_tail"))
-    entry = (
-        flagged.select(*keys, "_chunk").distinct()
-        .join(tails, [*keys, "_chunk"], "left")
-        .select(*keys, "_chunk", F.max("_tail").over(across).alias("_entry"))
-    )
-    return (
-        labelled.join(entry, [*keys, "_chunk"])
-        .groupBy(*keys, F.coalesce("_label", "_entry").alias("_group"))
+    tails = flagged.groupBy(KEY, "_chunk").agg(F.max(label).alias("_tail"))
+    entry = tails.select(KEY, "_chunk", F.max("_tail").over(across).alias("_entry"))
+    merged = (
+        labelled.join(entry, [KEY, "_chunk"])
+        .groupBy(KEY, F.coalesce("_label", "_entry").alias("_group"))
         .agg(F.min("_s").alias("merged_start"), F.max("_e").alias("merged_end"))
         .drop("_group")
     )
+    return unpack(merged, keys)
 
 
 def peak_concurrency(

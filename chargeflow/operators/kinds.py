@@ -62,6 +62,21 @@ METER_REQUEST = MessageKind(
 
 SILVER_KINDS = (START_REQUEST, START_RESPONSE, STOP_REQUEST, METER_REQUEST)
 
+# Kinds read by the operational reports rather than the silver tables.
+STATUS_REPORT = MessageKind(
+    "StatusNotificationRequest",
+    "StatusNotification",
+    REQUEST,
+    "connector_id int, error_code string, status string, timestamp string",
+)
+BOOT_REPORT = MessageKind(
+    "BootNotificationRequest",
+    "BootNotification",
+    REQUEST,
+    "charge_point_vendor string, charge_point_model string, firmware_version string, "
+    "charge_point_serial_number string",
+)
+
 # Every action the protocol log carries, as spelled by the chargers.
 KNOWN_ACTIONS = (
     "Authorize",

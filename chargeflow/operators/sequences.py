@@ -1,4 +1,4 @@
-"""Skew-safe "previous row" and "carry forward" over per-key time series.
+"""Skew-safe "previous row", "carry forward" and per-group top-k.
 
 ``lag`` or ``last(ignorenulls)`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task, and one key (a busy charger, a reused id) may hold a large share of the data. The
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargeflow.operators.keys import KEY, pack, unpack
+
 DEFAULT_CHUNK_SECONDS = 86_400
 
 
@@ -31,28 +33,31 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the value of the row just before, per key.
 
-    Rows are ordered by ``time`` then ``order`` within each key; ``time`` must be non-NULL.
-    The first row of a key gets NULLs.
+    Rows are ordered by ``time`` then ``order`` within each key; ``time`` must be non-NULL,
+    a NULL key is a key of its own. The first row of a key gets NULLs.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     ordering = [time, *order]
-    chunked = df.withColumn("_chunk", _chunk(time, chunk_seconds))
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*ordering)
+    chunked = pack(df, keys).withColumn("_chunk", _chunk(time, chunk_seconds))
+    in_chunk = Window.partitionBy(KEY, "_chunk").orderBy(*ordering)
     local = chunked.withColumn("_pos", F.row_number().over(in_chunk))
     for c in carry:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(in_chunk))
-    last_struct = F.struct(*[F.col(c).alias(c) for c in ordering], *[F.col(c).alias(f"_v_{c}") for c in carry])
-    tails = local.groupBy(*keys, "_chunk").agg(F.max(last_struct).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy("_chunk")
-    entry = tails.select(*keys, "_chunk", F.lag("_last").over(across).alias("_entry"))
-    joined = local.join(entry, [*keys, "_chunk"], "left")
-    out = joined
+    last_row = F.struct(
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(ordering)],
+        *[F.col(c).alias(f"_v_{c}") for c in carry],
+    )
+    tails = local.groupBy(KEY, "_chunk").agg(F.max(last_row).alias("_last"))
+    across = Window.partitionBy(KEY).orderBy("_chunk")
+    entry = tails.select(KEY, "_chunk", F.lag("_last").over(across).alias("_entry"))
+    out = local.join(entry, [KEY, "_chunk"], "left")
     for c in carry:
         out = out.withColumn(
             f"prev_{c}",
             F.when(F.col("_pos") == 1, F.col("_entry").getField(f"_v_{c}")).otherwise(F.col(f"_lag_{c}")),
         )
-    return out.drop("_chunk", "_pos", "_entry", *[f"_lag_{c}" for c in carry])
+    out = out.drop("_chunk", "_pos", "_entry", *[f"_lag_{c}" for c in carry])
+    return unpack(out, keys)
 
 
 def carry_forward_asof(
@@ -71,37 +76,30 @@ def carry_forward_asof(
     Among right rows tied at the matched time, any one may be taken.
     """
     keys, values = list(keys), list(values)
-    r = right.select(
-        *keys,
-        F.col(right_time).alias("_t"),
-        F.lit(0).alias("_side"),
-        F.struct(F.col(right_time).alias("asof_time"), *[F.col(v) for v in values]).alias("_hit"),
+    hit_type = F.struct(F.col(right_time).alias("asof_time"), *[F.col(v) for v in values])
+    r = pack(right, keys).select(
+        KEY, F.col(right_time).alias("_t"), F.lit(0).alias("_side"), hit_type.alias("_hit")
+    )
+    l = pack(left.select("*", F.struct(*[F.col(c) for c in left.columns]).alias("_row")), keys).select(
+        KEY, F.col(left_time).alias("_t"), F.lit(1).alias("_side"), "_row"
     )
-    l_cols = [c for c in left.columns]
-    l = left.select(
-        *keys,
-        F.col(left_time).alias("_t"),
-        F.lit(1).alias("_side"),
-        F.lit(None).cast(r.schema["_hit"].dataType).alias("_hit"),
-        F.struct(*[F.col(c) for c in l_cols]).alias("_row"),
+    both = (
+        l.withColumn("_hit", F.lit(None).cast(r.schema["_hit"].dataType))
+        .unionByName(r.withColumn("_row", F.lit(None).cast(l.schema["_row"].dataType)))
+        .withColumn("_chunk", _chunk("_t", chunk_seconds))
     )
-    r = r.withColumn("_row", F.lit(None).cast(l.schema["_row"].dataType))
-    both = l.unionByName(r).withColumn("_chunk", _chunk("_t", chunk_seconds))
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_t", "_side").rowsBetween(
+    in_chunk = Window.partitionBy(KEY, "_chunk").orderBy("_t", "_side").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = both.withColumn("_local", F.last("_hit", ignorenulls=True).over(in_chunk))
-    tails = (
-        both.where(F.col("_side") == 0)
-        .groupBy(*keys, "_chunk")
-        .agg(F.max_by("_hit", F.col("_hit.asof_time")).alias("_tail"))
+    tails = local.groupBy(KEY, "_chunk").agg(
+        F.max_by("_hit", F.col("_hit.asof_time")).alias("_tail")
     )
-    chunks = local.select(*keys, "_chunk").distinct().join(tails, [*keys, "_chunk"], "left")
-    across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    entry = chunks.select(*keys, "_chunk", F.last("_tail", ignorenulls=True).over(across).alias("_entry"))
+    across = Window.partitionBy(KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    entry = tails.select(KEY, "_chunk", F.last("_tail", ignorenulls=True).over(across).alias("_entry"))
     matched = (
         local.where(F.col("_side") == 1)
-        .join(entry, [*keys, "_chunk"], "left")
+        .join(entry, [KEY, "_chunk"], "left")
         .select("_row", F.coalesce("_local", "_entry").alias("_hit"))
     )
     return matched.select("_row.*", "_hit.*")

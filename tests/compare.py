@@ -33,7 +33,7 @@ def _norm(value):
             return "nan"
         if math.isinf(value):
             return "inf" if value > 0 else "-inf"
-        return round(value, 6)
+        return value
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -57,9 +57,29 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
 def diff(expected: list[tuple], actual: list[tuple]) -> tuple[Counter, Counter]:
+    """Rows of ``expected`` not in ``actual`` and the reverse; floats match within 1e-9."""
     e, a = Counter(expected), Counter(actual)
-    return e - a, a - e
+    missing, extra = e - a, a - e
+    if not missing or not extra:
+        return missing, extra
+    leftover = list(extra.elements())
+    unmatched: Counter = Counter()
+    for row in missing.elements():
+        hit = next((i for i, candidate in enumerate(leftover) if _close(row, candidate)), None)
+        if hit is None:
+            unmatched[row] += 1
+        else:
+            leftover.pop(hit)
+    return unmatched, Counter(leftover)
 
 
 def assert_same(con, sql: str, df: DataFrame, columns: list[str] | None = None) -> None:
