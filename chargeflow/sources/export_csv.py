@@ -68,9 +68,8 @@ def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     gives its line numbers, which a line-split read would lose.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(location)
+        spark.read.option("recursiveFileLookup", True)
+        .text(location, wholetext=True)
         .select(F.input_file_name().alias("file_name"), "value")
     )
     body = F.regexp_replace("value", r"\n$", "")
