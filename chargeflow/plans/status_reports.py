@@ -47,7 +47,7 @@ def samples_with_status_asof(spark: SparkSession, tables_root: str) -> DataFrame
     )
 
 
-_STATUS_SQL = f"""
+STATUS_REPORTS_SQL = f"""
 (SELECT message_id, charge_point_id, write_timestamp, {json_int('j', 'connector_id')} AS connector_id,
    {json_text('j', 'status')} AS status, {json_text('j', 'error_code')} AS error_code,
    {instant(json_text('j', 'timestamp'))} AS timestamp
@@ -55,18 +55,18 @@ _STATUS_SQL = f"""
        WHERE action = 'StatusNotification' AND TRY_CAST(message_type AS INTEGER) = 2))
 """
 
-_CONNECTOR_STATUS_SQL = f"""
-(SELECT * FROM {_STATUS_SQL} WHERE connector_id IS NOT NULL AND status IS NOT NULL AND timestamp IS NOT NULL)
+_CONNECTORSTATUS_REPORTS_SQL = f"""
+(SELECT * FROM {STATUS_REPORTS_SQL} WHERE connector_id IS NOT NULL AND status IS NOT NULL AND timestamp IS NOT NULL)
 """
 
 # Ties between reports at the matched time are open; the reference takes the largest status.
 SAMPLES_WITH_STATUS_ASOF_SQL = f"""
 SELECT s.message_id, s.charge_point_id, s.connector_id, s.timestamp, s.value,
-  (SELECT max(r.status) FROM {_CONNECTOR_STATUS_SQL} r WHERE r.charge_point_id = s.charge_point_id
+  (SELECT max(r.status) FROM {_CONNECTORSTATUS_REPORTS_SQL} r WHERE r.charge_point_id = s.charge_point_id
      AND r.connector_id = s.connector_id AND r.timestamp = (
-       SELECT max(r2.timestamp) FROM {_CONNECTOR_STATUS_SQL} r2 WHERE r2.charge_point_id = s.charge_point_id
+       SELECT max(r2.timestamp) FROM {_CONNECTORSTATUS_REPORTS_SQL} r2 WHERE r2.charge_point_id = s.charge_point_id
          AND r2.connector_id = s.connector_id AND r2.timestamp <= s.timestamp)) AS status,
-  (SELECT max(r2.timestamp) FROM {_CONNECTOR_STATUS_SQL} r2 WHERE r2.charge_point_id = s.charge_point_id
+  (SELECT max(r2.timestamp) FROM {_CONNECTORSTATUS_REPORTS_SQL} r2 WHERE r2.charge_point_id = s.charge_point_id
      AND r2.connector_id = s.connector_id AND r2.timestamp <= s.timestamp) AS status_time
 FROM ({TOTAL_POWER_SAMPLES}) s
 WHERE s.charge_point_id IS NOT NULL AND s.connector_id IS NOT NULL AND s.timestamp IS NOT NULL
@@ -104,7 +104,7 @@ def connector_status_durations(spark: SparkSession, tables_root: str) -> DataFra
 
 
 CONNECTOR_STATUS_DURATIONS_SQL = f"""
-WITH r AS (SELECT DISTINCT charge_point_id, connector_id, timestamp, status FROM {_CONNECTOR_STATUS_SQL}),
+WITH r AS (SELECT DISTINCT charge_point_id, connector_id, timestamp, status FROM {_CONNECTORSTATUS_REPORTS_SQL}),
 n AS (SELECT *, lead(timestamp) OVER (PARTITION BY charge_point_id, connector_id ORDER BY timestamp, status) AS nxt FROM r)
 SELECT charge_point_id, connector_id, status,
   coalesce(sum(epoch_us(nxt) - epoch_us(timestamp)), 0) / 3.6e9 AS hours, count(*)::BIGINT AS reports
@@ -148,7 +148,7 @@ def connector_fault_episodes(spark: SparkSession, tables_root: str) -> DataFrame
 CONNECTOR_FAULT_EPISODES_SQL = f"""
 WITH r AS (
   SELECT DISTINCT charge_point_id, connector_id, timestamp, error_code, (error_code <> 'NoError')::INT AS fault
-  FROM {_CONNECTOR_STATUS_SQL} WHERE error_code IS NOT NULL
+  FROM {_CONNECTORSTATUS_REPORTS_SQL} WHERE error_code IS NOT NULL
 ), c AS (
   SELECT *, CASE WHEN fault <> coalesce(lag(fault) OVER w, 0) THEN 1 ELSE 0 END AS chg
   FROM r WINDOW w AS (PARTITION BY charge_point_id, connector_id ORDER BY timestamp, fault)

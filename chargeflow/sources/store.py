@@ -80,3 +80,20 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def is_committed(spark: SparkSession, table_dir: str) -> bool:
     return bool(committed_versions(spark, table_dir))
+
+
+def committed_children(spark: SparkSession, parent_dir: str) -> list[str]:
+    """Names of the sub-folders of ``parent_dir`` that hold a committed table, sorted."""
+    fs, path = _path(spark, parent_dir)
+    if not fs.exists(path):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory())
+    return [n for n in names if is_committed(spark, f"{parent_dir.rstrip('/')}/{n}")]
+
+
+def child_dirs(spark: SparkSession, parent_dir: str) -> list[str]:
+    """Names of the sub-folders of ``parent_dir``, sorted."""
+    fs, path = _path(spark, parent_dir)
+    if not fs.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory())
