@@ -111,13 +111,14 @@ def parking_time(idle_runs: DataFrame) -> DataFrame:
 
 
 def charge_sessions(
-    stops: DataFrame, starts: DataFrame, parking: DataFrame
+    stops: DataFrame, starts: DataFrame, parking: DataFrame, keep_stop_key: bool = False
 ) -> DataFrame:
     """The session table: one row per stop request with measures and parking time.
 
     Parking is joined on the stop's own transaction id, which equals the start side's id
     whenever a start matched; it is kept only for matched stops. All three inputs are then
-    keyed by the same column, so the two joins share one partitioning.
+    keyed by the same column, so the two joins share one partitioning. With
+    ``keep_stop_key`` the stop's own transaction id is kept as ``stop_transaction_id``.
     """
     joined = _stops_with_starts(stops, starts).join(
         parking.select(
@@ -138,4 +139,5 @@ def charge_sessions(
         F.when(F.col("transaction_id").isNotNull(), F.col("total_parking_time")).alias(
             "total_parking_time"
         ),
+        *(["stop_transaction_id"] if keep_stop_key else []),
     )
