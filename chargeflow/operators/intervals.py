@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow.operators.keys import KEY, pack, unpack
+from chargeflow.operators.materialize import materialize
 
 DEFAULT_CHUNK_SECONDS = 86_400
 
@@ -32,6 +33,8 @@ def merge_intervals(
     """Merge overlapping or touching ``[start, end)`` intervals per key.
 
     Returns ``keys..., merged_start, merged_end``. ``start`` and ``end`` must be non-NULL.
+    ``df`` is read twice (the scan and the per-chunk reach); pass a materialized input when
+    it is expensive to compute.
     """
     keys = list(keys)
     rows = pack(df.select(*keys, F.col(start).alias("_s"), F.col(end).alias("_e")), keys).withColumn(
@@ -47,6 +50,7 @@ def merge_intervals(
         "_opens",
         F.coalesce(F.col("_s") > F.greatest("_local_reach", "_carried_reach"), F.lit(True)),
     )
+    flagged = materialize(flagged)
     label = F.when(F.col("_opens"), F.col("_s"))
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     labelled = flagged.withColumn("_label", F.last(label, ignorenulls=True).over(upto))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow.operators.keys import KEY, pack, unpack
+from chargeflow.operators.materialize import materialize
 
 DEFAULT_CHUNK_SECONDS = 6 * 3600
 
@@ -70,6 +71,8 @@ def state_runs(
         F.count(F.lit(1)).alias("sample_count"),
         *firsts,
     )
+    # pieces feed both the chunk summaries and the final merge: compute them once
+    pieces = materialize(pieces)
     edges = pieces.groupBy(KEY, "_chunk").agg(
         F.min_by(state, "_local_run").alias("_first_state"),
         F.max_by(state, "_local_run").alias("_last_state"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow.operators.keys import KEY, pack, unpack
+from chargeflow.operators.materialize import materialize
 
 DEFAULT_CHUNK_SECONDS = 86_400
 
@@ -43,6 +44,8 @@ def with_previous(
     local = chunked.withColumn("_pos", F.row_number().over(in_chunk))
     for c in carry:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(in_chunk))
+    # the windowed rows feed both the chunk tails and the join back: compute them once
+    local = materialize(local)
     last_row = F.struct(
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(ordering)],
         *[F.col(c).alias(f"_v_{c}") for c in carry],
@@ -91,7 +94,7 @@ def carry_forward_asof(
     in_chunk = Window.partitionBy(KEY, "_chunk").orderBy("_t", "_side").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = both.withColumn("_local", F.last("_hit", ignorenulls=True).over(in_chunk))
+    local = materialize(both.withColumn("_local", F.last("_hit", ignorenulls=True).over(in_chunk)))
     tails = local.groupBy(KEY, "_chunk").agg(
         F.max_by("_hit", F.col("_hit.asof_time")).alias("_tail")
     )

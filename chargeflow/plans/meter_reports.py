@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions.time import epoch_seconds
 from chargeflow.operators import decode
 from chargeflow.operators.decode import ENERGY_REGISTER, TOTAL_POWER
+from chargeflow.operators.materialize import materialize
 from chargeflow.operators.sequences import with_previous
 from chargeflow.plans.common import message_log
 from chargeflow.plans.reference_sql import METER_SAMPLES, STOP_REQUESTS, TOTAL_POWER_SAMPLES
@@ -30,8 +31,10 @@ def _valued(samples: DataFrame, measurand: str) -> DataFrame:
 
 def sample_gaps(spark: SparkSession, tables_root: str) -> DataFrame:
     """Per transaction: power sample count, time range and the longest gap between samples."""
-    power = decode.total_power_samples(_samples(spark, tables_root)).where(
-        F.col("transaction_id").isNotNull() & F.col("timestamp").isNotNull()
+    power = materialize(
+        decode.total_power_samples(_samples(spark, tables_root))
+        .where(F.col("transaction_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("transaction_id", "timestamp")
     )
     summary = power.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("samples"),
@@ -146,7 +149,11 @@ GROUP BY transaction_id
 
 def energy_vs_power_integral(spark: SparkSession, tables_root: str) -> DataFrame:
     """Metered energy of each transaction against the trapezoid integral of its power."""
-    samples = _samples(spark, tables_root).where(F.col("phase").isNull())
+    samples = materialize(
+        _samples(spark, tables_root)
+        .where(F.col("phase").isNull() & F.col("measurand").isin(ENERGY_REGISTER, TOTAL_POWER))
+        .select("transaction_id", "timestamp", "measurand", "phase", "value")
+    )
     metered = (
         _valued(samples, ENERGY_REGISTER)
         .groupBy("transaction_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions.time import utc_date, utc_hour, utc_month_start
 from chargeflow.operators import decode
 from chargeflow.operators.intervals import merge_intervals
+from chargeflow.operators.materialize import materialize
 from chargeflow.plans.common import distinct_sessions, message_log, normalised_tag, sessions_with_site
 from chargeflow.plans.reference_sql import (
     DISTINCT_SESSIONS,
@@ -353,7 +354,7 @@ def charger_utilization_daily(spark: SparkSession, tables_root: str) -> DataFram
 
     Concurrent sessions on one charger are merged first, so overlapping time counts once.
     """
-    intervals = (
+    intervals = materialize(
         distinct_sessions(spark, tables_root)
         .where(
             F.col("charge_point_id").isNotNull()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions.time import parse_instant
 from chargeflow.operators import decode
+from chargeflow.operators.materialize import materialize
 from chargeflow.operators.runs import state_runs
 from chargeflow.operators.sequences import carry_forward_asof, with_previous
 from chargeflow.plans.common import REGISTRY_COLUMNS, latest_registry, message_log, registry
@@ -79,7 +80,7 @@ def connector_status_durations(spark: SparkSession, tables_root: str) -> DataFra
     A status lasts until the connector's next report (by time, then status text); the last
     report of a connector lasts no time.
     """
-    reports = (
+    reports = materialize(
         connector_statuses(message_log(spark, tables_root))
         .select(*CONNECTOR, "timestamp", "status")
         .distinct()
@@ -124,7 +125,7 @@ def connector_fault_episodes(spark: SparkSession, tables_root: str) -> DataFrame
         )
         .distinct()
     )
-    runs = state_runs(reports, CONNECTOR, "timestamp", "fault", carry_first=["error_code"])
+    runs = materialize(state_runs(reports, CONNECTOR, "timestamp", "fault", carry_first=["error_code"]))
     faults = runs.where(F.col("fault") == 1).alias("f")
     closers = runs.where(F.col("fault") == 0).select(
         F.struct(*CONNECTOR).alias("_closing"), (F.col("run_id") - 1).alias("_run"),
