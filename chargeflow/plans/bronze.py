@@ -30,7 +30,10 @@ def ingest_exports(
     then repeated leaves the same table as one clean run. With ``quarantine_dir`` the
     malformed lines of the same files are stored there as well. Returns the stored table.
     """
-    write_table(read_export_files(spark, export_location), bronze_dir)
+    # Rows are clustered by kind inside each file (a local sort, no shuffle), so Parquet
+    # row-group statistics let each silver job skip the row groups of other kinds.
+    log = read_export_files(spark, export_location).sortWithinPartitions("action", "message_type")
+    write_table(log, bronze_dir)
     if quarantine_dir is not None:
         write_table(malformed_lines(read_export_lines(spark, export_location)), quarantine_dir)
     return read_table(spark, bronze_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.operators import decode, sessions
 from chargeflow.plans.session import use_utc
-from chargeflow.sources.tables import read_input_table
+from chargeflow.sources.tables import read_input_table, read_message_log
 
 REGISTRY_COLUMNS = [
     "charge_point_id",
@@ -27,7 +27,7 @@ REGISTRY_COLUMNS = [
 
 def message_log(spark: SparkSession, tables_root: str) -> DataFrame:
     use_utc(spark)
-    return read_input_table(spark, tables_root, "cp_messages")
+    return read_message_log(spark, tables_root)
 
 
 def session_table(log: DataFrame) -> DataFrame:

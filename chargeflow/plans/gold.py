@@ -9,7 +9,7 @@ from chargeflow.operators.kinds import METER_REQUEST, START_REQUEST, START_RESPO
 from chargeflow.plans.session import use_utc
 from chargeflow.plans.silver import read_silver_tables, write_silver_tables
 from chargeflow.sources.store import read_table, shared_work_dir, write_table
-from chargeflow.sources.tables import read_input_table
+from chargeflow.sources.tables import read_message_log
 
 
 def sessions_from_silver(silver: dict[str, DataFrame]) -> DataFrame:
@@ -32,5 +32,5 @@ def gold_charge_sessions(spark: SparkSession, tables_root: str) -> DataFrame:
     """Silver tables from the message log, then the session table from the stored silver."""
     use_utc(spark)
     root = shared_work_dir(spark, "gold")
-    write_silver_tables(read_input_table(spark, tables_root, "cp_messages"), f"{root}/silver")
+    write_silver_tables(read_message_log(spark, tables_root), f"{root}/silver")
     return write_gold(spark, f"{root}/silver", f"{root}/gold")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeflow.operators import decode, sessions
 from chargeflow.plans.session import use_utc
-from chargeflow.sources.tables import read_input_table
+from chargeflow.sources.tables import read_message_log
 
 
 def message_log(spark: SparkSession, tables_root: str) -> DataFrame:
     use_utc(spark)
-    return read_input_table(spark, tables_root, "cp_messages")
+    return read_message_log(spark, tables_root)
 
 
 def start_pairs(spark: SparkSession, tables_root: str) -> DataFrame:

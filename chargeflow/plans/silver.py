@@ -8,6 +8,7 @@ any other kind reach no table and nothing is deduplicated.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from chargeflow.operators import decode
 from chargeflow.operators.kinds import METER_REQUEST, START_REQUEST, START_RESPONSE, STOP_REQUEST
 from chargeflow.plans.session import use_utc
 from chargeflow.sources.store import read_table, shared_work_dir, write_table
-from chargeflow.sources.tables import read_input_table
+from chargeflow.sources.tables import read_message_log
 
 DECODERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     START_REQUEST.table: decode.start_requests,
@@ -32,8 +33,13 @@ def write_silver_tables(log: DataFrame, silver_root: str) -> DataFrame:
     Returns ``table_name, row_count`` for the four stored tables, counted from storage.
     """
     spark = log.sparkSession
-    for name, decoder in DECODERS.items():
-        write_table(decoder(log), f"{silver_root}/{name}")
+    # four independent jobs: submitted together, they share the cluster instead of queueing
+    with ThreadPoolExecutor(max_workers=len(DECODERS)) as pool:
+        jobs = [
+            pool.submit(write_table, decoder(log), f"{silver_root}/{name}") for name, decoder in DECODERS.items()
+        ]
+        for job in jobs:
+            job.result()
     return silver_row_counts(spark, silver_root)
 
 
@@ -53,7 +59,7 @@ def silver_row_counts(spark: SparkSession, silver_root: str) -> DataFrame:
 
 def _decode_and_store(spark: SparkSession, tables_root: str, name: str) -> DataFrame:
     use_utc(spark)
-    log = read_input_table(spark, tables_root, "cp_messages")
+    log = read_message_log(spark, tables_root)
     table_dir = f"{shared_work_dir(spark, 'silver')}/{name}"
     write_table(DECODERS[name](log), table_dir)
     return read_table(spark, table_dir)
@@ -82,5 +88,5 @@ def meter_samples_table(spark: SparkSession, tables_root: str) -> DataFrame:
 def silver_fanout(spark: SparkSession, tables_root: str) -> DataFrame:
     """Split the message log into the four silver tables; return their row counts."""
     use_utc(spark)
-    log = read_input_table(spark, tables_root, "cp_messages")
+    log = read_message_log(spark, tables_root)
     return write_silver_tables(log, shared_work_dir(spark, "silver"))
