@@ -12,7 +12,6 @@ from chargeflow.operators.materialize import materialize
 from chargeflow.plans.common import distinct_sessions, message_log, normalised_tag, sessions_with_site
 from chargeflow.plans.reference_sql import (
     DISTINCT_SESSIONS,
-    SESSIONS_WITH_SITE,
     START_REQUESTS,
     START_RESPONSES,
     STOP_REQUESTS,

@@ -20,9 +20,7 @@ from chargeflow.plans.reference_sql import (
     REGISTRY_LATEST,
     REGISTRY_LATEST_WITH_VERSIONS,
     SESSIONS_WITH_SITE,
-    START_REQUESTS,
     TOTAL_POWER_SAMPLES,
-    tag,
 )
 from chargeflow.sources.store import read_table, shared_work_dir, write_table
 from chargeflow.sources.tables import read_input_table

@@ -10,7 +10,7 @@ from chargeflow.operators import decode
 from chargeflow.operators.materialize import materialize
 from chargeflow.operators.runs import state_runs
 from chargeflow.operators.sequences import carry_forward_asof, with_previous
-from chargeflow.plans.common import REGISTRY_COLUMNS, latest_registry, message_log, registry
+from chargeflow.plans.common import REGISTRY_COLUMNS, message_log, registry
 from chargeflow.plans.reference_sql import (
     REGISTRY_LATEST,
     TOTAL_POWER_SAMPLES,
@@ -20,7 +20,6 @@ from chargeflow.plans.reference_sql import (
     json_text,
 )
 from chargeflow.sources.store import read_table, shared_work_dir, write_table
-from chargeflow.sources.tables import read_input_table
 
 CONNECTOR = ["charge_point_id", "connector_id"]
 

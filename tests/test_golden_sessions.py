@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from chargeflow.plans.common import session_table
 from chargeflow.sources.tables import LOG_COLUMNS
