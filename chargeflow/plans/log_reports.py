@@ -9,7 +9,7 @@ from chargeflow.functions.time import parse_instant
 from chargeflow.operators.kinds import KNOWN_ACTIONS, SILVER_KINDS
 from chargeflow.operators.sequences import with_previous
 from chargeflow.plans.common import message_log
-from chargeflow.plans.reference_sql import instant, json_object, json_text
+from chargeflow.plans.expected_sql import instant, json_object, json_text
 from chargeflow.sources.store import read_table, shared_work_dir, write_table
 from chargeflow.sources.tables import LOG_COLUMNS, read_input_table
 

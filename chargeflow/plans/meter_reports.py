@@ -11,7 +11,7 @@ from chargeflow.operators.decode import ENERGY_REGISTER, TOTAL_POWER
 from chargeflow.operators.materialize import materialize
 from chargeflow.operators.sequences import with_previous
 from chargeflow.plans.common import message_log
-from chargeflow.plans.reference_sql import METER_SAMPLES, STOP_REQUESTS, TOTAL_POWER_SAMPLES
+from chargeflow.plans.expected_sql import METER_SAMPLES, STOP_REQUESTS, TOTAL_POWER_SAMPLES
 
 
 def _samples(spark, tables_root) -> DataFrame:

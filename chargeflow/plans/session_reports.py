@@ -10,7 +10,7 @@ from chargeflow.operators import decode
 from chargeflow.operators.intervals import merge_intervals
 from chargeflow.operators.materialize import materialize
 from chargeflow.plans.common import distinct_sessions, message_log, normalised_tag, sessions_with_site
-from chargeflow.plans.reference_sql import (
+from chargeflow.plans.expected_sql import (
     DISTINCT_SESSIONS,
     START_REQUESTS,
     START_RESPONSES,

@@ -16,7 +16,7 @@ from chargeflow.plans.common import (
     sessions_with_site,
     with_site,
 )
-from chargeflow.plans.reference_sql import (
+from chargeflow.plans.expected_sql import (
     REGISTRY_LATEST,
     REGISTRY_LATEST_WITH_VERSIONS,
     SESSIONS_WITH_SITE,

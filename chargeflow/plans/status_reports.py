@@ -11,7 +11,7 @@ from chargeflow.operators.materialize import materialize
 from chargeflow.operators.runs import state_runs
 from chargeflow.operators.sequences import carry_forward_asof, with_previous
 from chargeflow.plans.common import REGISTRY_COLUMNS, message_log, registry
-from chargeflow.plans.reference_sql import (
+from chargeflow.plans.expected_sql import (
     REGISTRY_LATEST,
     TOTAL_POWER_SAMPLES,
     instant,
@@ -59,7 +59,7 @@ _CONNECTORSTATUS_REPORTS_SQL = f"""
 (SELECT * FROM {STATUS_REPORTS_SQL} WHERE connector_id IS NOT NULL AND status IS NOT NULL AND timestamp IS NOT NULL)
 """
 
-# Ties between reports at the matched time are open; the reference takes the largest status.
+# Ties between reports at the matched time are open; this statement takes the largest status.
 SAMPLES_WITH_STATUS_ASOF_SQL = f"""
 SELECT s.message_id, s.charge_point_id, s.connector_id, s.timestamp, s.value,
   (SELECT max(r.status) FROM {_CONNECTORSTATUS_REPORTS_SQL} r WHERE r.charge_point_id = s.charge_point_id
