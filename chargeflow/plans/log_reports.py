@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargeflow.functions.time import parse_instant
 from chargeflow.operators.kinds import KNOWN_ACTIONS, SILVER_KINDS
@@ -178,7 +179,7 @@ def unknown_body_keys(spark: SparkSession, tables_root: str) -> DataFrame:
     log = message_log(spark, tables_root)
     routed = None
     for kind in SILVER_KINDS:
-        known = [f.strip().split(" ")[0] for f in _top_level_fields(kind.body_schema)]
+        known = T.StructType.fromDDL(kind.body_schema).fieldNames()
         rows = log.where(kind.matches()).select(
             F.lit(kind.action).alias("action"),
             F.lit(kind.message_type).alias("message_type"),
@@ -196,22 +197,6 @@ def unknown_body_keys(spark: SparkSession, tables_root: str) -> DataFrame:
     )
 
 
-def _top_level_fields(ddl: str) -> list[str]:
-    fields, depth, current = [], 0, ""
-    for ch in ddl:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            fields.append(current)
-            current = ""
-        else:
-            current += ch
-    fields.append(current)
-    return fields
-
-
 UNKNOWN_BODY_KEYS_SQL = """
 WITH k AS (
   SELECT action, TRY_CAST(message_type AS INTEGER) AS message_type, charge_point_id,
