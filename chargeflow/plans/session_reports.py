@@ -9,6 +9,7 @@ from chargeflow.functions.time import utc_date, utc_hour, utc_month_start
 from chargeflow.operators import decode
 from chargeflow.operators.intervals import merge_intervals
 from chargeflow.operators.materialize import materialize
+from chargeflow.operators.sequences import with_previous
 from chargeflow.plans.common import distinct_sessions, message_log, normalised_tag, sessions_with_site
 from chargeflow.plans.expected_sql import (
     DISTINCT_SESSIONS,
@@ -482,3 +483,69 @@ def stratified_session_sample(
     ]
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return sessions.where(draw < fraction).select(*columns)
+
+
+def charger_idle_gaps(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per charger: sessions, hours with a session in progress, and the longest stretch with
+    none, to spot chargers that silently stopped being used.
+
+    Concurrent sessions are merged first, so a gap is time in which no connector was busy.
+    """
+    intervals = materialize(
+        distinct_sessions(spark, tables_root)
+        .where(
+            F.col("charge_point_id").isNotNull()
+            & F.col("start_timestamp").isNotNull()
+            & F.col("stop_timestamp").isNotNull()
+            & (F.col("stop_timestamp") > F.col("start_timestamp"))
+        )
+        .select("charge_point_id", "start_timestamp", "stop_timestamp")
+    )
+    merged = materialize(merge_intervals(intervals, ["charge_point_id"], "start_timestamp", "stop_timestamp"))
+    steps = with_previous(merged, ["charge_point_id"], "merged_start", [], ["merged_end"])
+    gap_hours = (F.unix_micros("merged_start") - F.unix_micros("prev_merged_end")) / F.lit(3_600_000_000)
+    gaps = (
+        steps.where(F.col("prev_merged_end").isNotNull())
+        .groupBy("charge_point_id")
+        .agg(
+            F.max(gap_hours).alias("longest_idle_hours"),
+            F.max_by(F.col("prev_merged_end"), F.struct(gap_hours, -F.unix_micros("prev_merged_end"))).alias(
+                "longest_idle_start"
+            ),
+        )
+    )
+    busy = merged.groupBy("charge_point_id").agg(
+        (F.sum(F.unix_micros("merged_end") - F.unix_micros("merged_start")) / F.lit(3_600_000_000)).alias("busy_hours"),
+        F.max("merged_end").alias("last_activity"),
+    )
+    counts = intervals.groupBy("charge_point_id").agg(F.count(F.lit(1)).alias("sessions"))
+    return (
+        counts.join(busy, "charge_point_id")
+        .join(gaps, "charge_point_id", "left")
+        .select("charge_point_id", "sessions", "busy_hours", "longest_idle_hours", "longest_idle_start", "last_activity")
+    )
+
+
+CHARGER_IDLE_GAPS_SQL = f"""
+WITH i AS (
+  SELECT charge_point_id, start_timestamp AS s, stop_timestamp AS e FROM {DISTINCT_SESSIONS}
+  WHERE charge_point_id IS NOT NULL AND start_timestamp IS NOT NULL AND stop_timestamp IS NOT NULL
+    AND stop_timestamp > start_timestamp
+), o AS (
+  SELECT *, CASE WHEN s <= max(e) OVER (PARTITION BY charge_point_id ORDER BY s, e
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS opens FROM i
+), g AS (
+  SELECT *, sum(opens) OVER (PARTITION BY charge_point_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS grp FROM o
+), m AS (
+  SELECT charge_point_id, min(s) AS s, max(e) AS e FROM g GROUP BY charge_point_id, grp
+), gaps AS (
+  SELECT charge_point_id, lag(e) OVER (PARTITION BY charge_point_id ORDER BY s) AS prev_e, s FROM m
+)
+SELECT c.charge_point_id, c.sessions, b.busy_hours, x.longest_idle_hours, x.longest_idle_start, b.last_activity
+FROM (SELECT charge_point_id, count(*)::BIGINT AS sessions FROM i GROUP BY 1) c
+JOIN (SELECT charge_point_id, sum(epoch_us(e) - epoch_us(s)) / 3.6e9 AS busy_hours, max(e) AS last_activity
+      FROM m GROUP BY 1) b ON b.charge_point_id = c.charge_point_id
+LEFT JOIN (SELECT charge_point_id, max((epoch_us(s) - epoch_us(prev_e)) / 3.6e9) AS longest_idle_hours,
+             arg_max(prev_e, ((epoch_us(s) - epoch_us(prev_e)), -epoch_us(prev_e))) AS longest_idle_start
+           FROM gaps WHERE prev_e IS NOT NULL GROUP BY 1) x ON x.charge_point_id = c.charge_point_id
+"""
