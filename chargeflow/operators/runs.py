@@ -41,7 +41,8 @@ def state_runs(
     """Runs of ``samples(keys..., time, state)`` with state 0/1 and non-NULL time.
 
     Returns ``keys..., run_id, <state>, first_timestamp, last_timestamp, sample_count`` and,
-    for each column in ``carry_first``, its value at the run's first sample.
+    for each column in ``carry_first``, its value at the run's first sample (the smallest
+    value when several samples share the first time).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     carry_first = list(carry_first)
@@ -62,7 +63,9 @@ def state_runs(
         F.sum("_changed").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     firsts = (
-        [F.min_by(F.struct(*carry_first), F.struct(time, state)).alias("_first")] if carry_first else []
+        [F.min_by(F.struct(*carry_first), F.struct(time, state, *carry_first)).alias("_first")]
+        if carry_first
+        else []
     )
     pieces = local.groupBy(KEY, "_chunk", "_local_run").agg(
         F.max(state).alias(state),

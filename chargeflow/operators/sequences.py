@@ -76,7 +76,7 @@ def carry_forward_asof(
     keys and ``right_time <= left_time``; NULLs when there is none.
 
     Adds the matched right time as ``asof_time``. Every left row is kept, repeats included.
-    Among right rows tied at the matched time, any one may be taken.
+    Among right rows tied at the matched time, the one with the largest values is taken.
     """
     keys, values = list(keys), list(values)
     hit_type = F.struct(F.col(right_time).alias("asof_time"), *[F.col(v) for v in values])
@@ -91,13 +91,13 @@ def carry_forward_asof(
         .unionByName(r.withColumn("_row", F.lit(None).cast(l.schema["_row"].dataType)))
         .withColumn("_chunk", _chunk("_t", chunk_seconds))
     )
-    in_chunk = Window.partitionBy(KEY, "_chunk").orderBy("_t", "_side").rowsBetween(
+    # right rows sort before left rows at the same time, and tied right rows by their
+    # values, so the match among tied right rows is always the largest one
+    in_chunk = Window.partitionBy(KEY, "_chunk").orderBy("_t", "_side", "_hit").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = materialize(both.withColumn("_local", F.last("_hit", ignorenulls=True).over(in_chunk)))
-    tails = local.groupBy(KEY, "_chunk").agg(
-        F.max_by("_hit", F.col("_hit.asof_time")).alias("_tail")
-    )
+    tails = local.groupBy(KEY, "_chunk").agg(F.max("_hit").alias("_tail"))
     across = Window.partitionBy(KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     entry = tails.select(KEY, "_chunk", F.last("_tail", ignorenulls=True).over(across).alias("_entry"))
     matched = (

@@ -156,7 +156,7 @@ WITH r AS (
   SELECT *, sum(chg) OVER (PARTITION BY charge_point_id, connector_id ORDER BY timestamp, fault ROWS UNBOUNDED PRECEDING) AS run_id FROM c
 ), runs AS (
   SELECT charge_point_id, connector_id, run_id, max(fault) AS fault, min(timestamp) AS s,
-    arg_min(error_code, (timestamp, fault)) AS error_code
+    arg_min(error_code, (timestamp, fault, error_code)) AS error_code
   FROM g GROUP BY ALL
 )
 SELECT f.charge_point_id, f.connector_id, f.error_code, f.s AS fault_start, o.s AS fault_end,
