@@ -420,34 +420,23 @@ FROM occ JOIN cnt ON occ.charge_point_id = cnt.charge_point_id AND occ.day = cnt
 """
 
 
-def id_tag_charger_components(spark: SparkSession, tables_root: str, max_rounds: int = 100) -> DataFrame:
-    """Connected communities of charging cards and the chargers where they ended sessions.
+def card_charger_components(edges: DataFrame) -> DataFrame:
+    """Connected components of a card-charger graph given as ``tag, charger`` edges.
 
     Each node is labelled with the smallest charger id of its component. Labels spread by
     alternating min-propagation over the edge table (chargers -> cards -> chargers) until no
-    label changes; lineage is cut with a reliable checkpoint every few rounds.
+    label changes; labels only decrease, so this ends after about as many rounds as the
+    graph's diameter. Lineage is cut with a reliable checkpoint every few rounds.
     """
-    edges = (
-        decode.stop_requests(message_log(spark, tables_root))
-        .where(F.col("id_tag").isNotNull() & F.col("charge_point_id").isNotNull())
-        .select(normalised_tag(F.col("id_tag")).alias("tag"), F.col("charge_point_id").alias("charger"))
-        .distinct()
-        .checkpoint()
-    )
+    edges = materialize(edges.distinct())
     chargers = edges.select("charger").distinct().withColumn("label", F.col("charger"))
-    for round_no in range(1, max_rounds + 1):
-        tags = (
-            edges.join(chargers, "charger")
-            .groupBy("tag")
-            .agg(F.min("label").alias("label"))
-        )
-        updated = (
-            edges.join(tags, "tag")
-            .groupBy("charger")
-            .agg(F.min("label").alias("label"))
-        )
+    round_no = 0
+    while True:
+        round_no += 1
+        tags = edges.join(chargers, "charger").groupBy("tag").agg(F.min("label").alias("label"))
+        updated = edges.join(tags, "tag").groupBy("charger").agg(F.min("label").alias("label"))
         if round_no % 3 == 0:
-            updated = updated.checkpoint()
+            updated = materialize(updated)
         changed = (
             updated.alias("n")
             .join(chargers.alias("o"), "charger")
@@ -458,8 +447,6 @@ def id_tag_charger_components(spark: SparkSession, tables_root: str, max_rounds:
         chargers = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     tag_nodes = tags.select(F.lit("tag").alias("node_kind"), F.col("tag").alias("node_id"), F.col("label").alias("component"))
     charger_nodes = chargers.select(
         F.lit("charger").alias("node_kind"), F.col("charger").alias("node_id"), F.col("label").alias("component")
@@ -467,6 +454,16 @@ def id_tag_charger_components(spark: SparkSession, tables_root: str, max_rounds:
     return charger_nodes.unionByName(tag_nodes)
 
 
+def id_tag_charger_components(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Connected communities of charging cards and the chargers where they ended sessions."""
+    edges = (
+        decode.stop_requests(message_log(spark, tables_root))
+        .where(F.col("id_tag").isNotNull() & F.col("charge_point_id").isNotNull())
+        .select(normalised_tag(F.col("id_tag")).alias("tag"), F.col("charge_point_id").alias("charger"))
+    )
+    return card_charger_components(edges)
+
+
 def stratified_session_sample(
     spark: SparkSession, tables_root: str, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
