@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm import byte_bpe, exact_dedup, substring_dedup, token_counts, token_files
+from chargeflow.llm import byte_bpe, exact_dedup, language_id, ngram_join, substring_dedup, token_counts, token_files, toxicity
+from chargeflow.llm.labelled import remainder
 from chargeflow.llm.texts import read_documents
 from chargeflow.sources.store import shared_work_dir
 
@@ -27,12 +28,28 @@ def repeated_passages(spark: SparkSession, tables_root: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each document's language; a quarter of the documents is held out of training to measure accuracy."""
+    docs = read_documents(spark, tables_root)
+    held_out = remainder(4) == 2
+    network = language_id.fit(docs, ~held_out)
+    return language_id.predict(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def document_token_counts(spark: SparkSession, tables_root: str) -> DataFrame:
     """Tokens of each document, and which documents exceed a context of 4,096 tokens."""
     cache = shared_work_dir(spark, "token_counts")
     return token_counts.count_tokens(read_documents(spark, tables_root), tokenizer_path("piece_bpe_32k.model"), cache)
 
 
+def document_toxicity(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each document's toxicity and toxic spans; a fifth of the documents is held out of training."""
+    docs, labels = read_documents(spark, tables_root), spark.read.parquet(f"{tables_root}/labels.parquet")
+    held_out = remainder(5) == 0
+    scored = toxicity.score(docs, toxicity.fit(docs, labels, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
 def token_file_index(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write all documents as token files, read them back, and give each one's place and checksum."""
     folder = shared_work_dir(spark, "token_files")
@@ -46,6 +63,11 @@ def duplicate_documents(spark: SparkSession, tables_root: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_documents(spark, tables_root))
 
 
+def similar_document_groups(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Documents linked by the similarity of their four-word shingles."""
+    return ngram_join.similar_documents(read_documents(spark, tables_root))
+
+
 def token_digests(spark: SparkSession, tables_root: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
     encoded = byte_bpe.encode_and_decode(read_documents(spark, tables_root), tokenizer_path("byte_bpe_50k.tiktoken"))

@@ -43,6 +43,7 @@ class WordTable:
     end: np.ndarray  #: byte after each word
     first: np.ndarray  #: row r has the words first[r] up to first[r + 1]
     hashes: np.ndarray  #: one 64-bit hash per word
+    row_start: np.ndarray  #: first byte of each row in ``data``
 
     @property
     def counts(self) -> np.ndarray:
@@ -88,7 +89,7 @@ def word_table(texts: pa.Array, byte_map: np.ndarray = SAME, separator: np.ndarr
     np.logical_not(separator[data], out=inside[1:].view(bool))
     change = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = change[::2], change[1::2]
-    return WordTable(data, start, end, np.searchsorted(start, borders), hash_runs(data, start, end))
+    return WordTable(data, start, end, np.searchsorted(start, borders), hash_runs(data, start, end), borders[:-1])
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
