@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm import byte_bpe, exact_dedup, language_id, ngram_join, substring_dedup, token_counts, token_files, toxicity
+from chargeflow.llm import byte_bpe, decontamination, exact_dedup, language_id, ngram_join, substring_dedup, token_counts, token_files, toxicity
 from chargeflow.llm.labelled import remainder
 from chargeflow.llm.texts import read_documents
 from chargeflow.sources.store import shared_work_dir
@@ -36,6 +36,12 @@ def document_languages(spark: SparkSession, tables_root: str) -> DataFrame:
     return language_id.predict(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Documents that hold a benchmark item, and where."""
+    items = spark.read.parquet(f"{tables_root}/benchmark.parquet")
+    return decontamination.find_benchmark_items(read_documents(spark, tables_root), items)
+
+
 def document_token_counts(spark: SparkSession, tables_root: str) -> DataFrame:
     """Tokens of each document, and which documents exceed a context of 4,096 tokens."""
     cache = shared_work_dir(spark, "token_counts")
