@@ -1,13 +1,13 @@
 """Find benchmark items inside documents, with Spark's own functions only.
 
-Both sides are cut into windows of words whose length follows the items' length. Each window
+Both sides are cut into windows of 3, 6 or 12 words, longer ones for longer items. Each window
 has a 60-bit SimHash: alike windows differ in few bits. Fingerprints at most three bits apart
 agree in at least one of four blocks of 15 bits, so joining on the blocks finds every such
 pair. What is found is then compared in full: five-word shingles of the item and of the
 passage of the same length, each weighted by how rare it is among the items.
 
-A document's windows start every ``stride`` words, an item's at every word. Wherever an item
-stands in a document, one of the document's windows therefore lies within it, word for word.
+A document's windows stand side by side, an item's start at every word. Wherever an item stands
+in a document, one of the document's windows therefore lies within it, word for word.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from chargeflow.operators.materialize import materialize
 
 SHINGLE = 5
+TILE = 12
 BLOCKS, BLOCK_BITS, RADIUS = 4, 15, 3
 #: Bits 0, 5, 10, ..., 55: twelve counters of five bits in a number.
 _COUNTERS = sum(1 << bit for bit in range(0, 60, 5))
@@ -33,46 +34,56 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
 
 
-def window_shape(n_words: int) -> tuple[int, int]:
-    """Stride and length of the windows for items of so many words.
+def window_length(n_words: int) -> int:
+    """Words in a window for items of so many words.
 
-    One changed word leaves half of an item; from 32 words on that half still holds a whole
-    window. Shorter items can't have a changed word inside and stay 0.8 similar.
+    An unchanged run of ``2 * length - 1`` words holds a whole window of the document. Passages
+    that are 0.8 similar have such a run: each changed word costs five shingles, so there is one
+    among 45 words at most, or a few at the ends.
     """
-    if n_words < 9:
-        return 1, SHINGLE
-    stride = max(2, min(8, 1 << (n_words // 8).bit_length() - 1))
-    return stride, 3 * stride
+    return 3 if n_words < 11 else 6 if n_words < 27 else TILE
 
 
-def simhash(window: Column, length: int) -> Column:
-    """For each of 60 bits, whether most of the window's word hashes have it set."""
+def simhash(window: Column, length: Column) -> Column:
+    """For each of 60 bits, whether most of the ``length`` word hashes in ``window`` have it set."""
     bits = F.lit(0).cast("long")
     for lane in range(5):
-        total = None
-        for k in range(length):
-            own = F.shiftrightunsigned(window[k], lane).bitwiseAND(F.lit(_COUNTERS))
-            total = own if total is None else total + own
+        own = lambda x: F.shiftrightunsigned(x, lane).bitwiseAND(F.lit(_COUNTERS))
+        total = F.aggregate(window, F.lit(0).cast("long"), lambda total, x: total + own(x))
         # A counter over half of the length reaches 16, its highest bit.
-        over = (total + F.lit(_COUNTERS * (15 - length // 2))).bitwiseAND(F.lit(_COUNTERS << 4))
+        over = (total + F.lit(_COUNTERS) * (15 - F.floor(length / 2))).bitwiseAND(F.lit(_COUNTERS << 4))
         bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(over, 4), lane))
     return bits
 
 
-def _windows(rows: DataFrame, hashes: str, stride: int, length: int) -> DataFrame:
-    """One row per window: its first word ``at`` and its fingerprint ``bits``."""
-    last = F.size(hashes) - length
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    cut = F.transform(starts, lambda i: F.slice(hashes, i + 1, length))
-    others = [c for c in rows.columns if c != hashes]
-    return rows.select(*others, F.posexplode(cut).alias("n", "window")).select(*others, (F.col("n") * stride).alias("at"), simhash(F.col("window"), length).alias("bits"))
+def _join_rows(windows: DataFrame) -> DataFrame:
+    """``block``, ``at`` and ``bits`` for each of the four blocks of every window's fingerprint.
 
-
-def _blocks(shape: int) -> Column:
-    """Join keys of a fingerprint: the window shape, the block's number and its bits."""
+    ``windows`` has ``at`` and ``window``. The block's number and the window's length are part of
+    the join key ``block``.
+    """
+    others = [c for c in windows.columns if c != "window"]
+    length = F.size("window")
+    hashed = windows.select(*others, simhash(F.col("window"), length).alias("bits"), length.alias("length"))
     mask = (1 << BLOCK_BITS) - 1
-    part = lambda k: F.shiftrightunsigned("bits", k * BLOCK_BITS).bitwiseAND(F.lit(mask))
-    return F.array(*[part(k) + F.lit((shape * BLOCKS + k) << BLOCK_BITS) for k in range(BLOCKS)])
+    part = lambda k: F.shiftrightunsigned("bits", k * BLOCK_BITS).bitwiseAND(F.lit(mask)) + (F.col("length") * BLOCKS + k) * (mask + 1)
+    return hashed.select(*others, "bits", F.explode(F.array(*[part(k) for k in range(BLOCKS)])).alias("block"))
+
+
+def _hashes(words: Column, length: int) -> Column:
+    """The words' hashes, and ``length - 1`` zeros that fill up the last window.
+
+    Items are cut with no zeros added: a window of zeros would match the end of every document.
+    """
+    return F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.array_repeat(F.lit(0).cast("long"), length - 1))
+
+
+def _tiles(hashes: str, step: int, length: int) -> Column:
+    """Runs of ``length`` hashes that start every ``step`` words, from a column of :func:`_hashes`."""
+    n_words = F.size(hashes) - (length - 1)
+    starts = F.sequence(F.lit(1), F.greatest(n_words, F.lit(1)), F.lit(step))
+    cut = F.transform(starts, lambda i: F.slice(hashes, i, length))
+    return F.when(n_words > 0, cut).otherwise(F.array().cast("array<array<long>>"))
 
 
 def _shingles(words: Column) -> Column:
@@ -91,25 +102,26 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, similarity: float =
     other columns are ignored.
     """
     items = items.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE).distinct()
-    lengths = [r.n for r in items.select(F.size("words").alias("n")).distinct().collect()]
-    shapes = {window_shape(n) for n in lengths}
-    hashed = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    sizes = [r.n for r in items.select(F.size("words").alias("n")).distinct().collect()]
+    lengths = sorted({window_length(n) for n in sizes})
     documents = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    corpus = documents.select("doc_id", hashed(words_of(F.col("text"))).alias("hashes"))
-
-    index = probes = None
-    for number, (stride, length) in enumerate(sorted(shapes)):
-        own = items.where(F.size("words").isin([n for n in lengths if window_shape(n) == (stride, length)]))
-        entry = _windows(own.select("item_id", hashed(F.col("words")).alias("hashes")), "hashes", 1, length)
-        entry = entry.select(F.explode(_blocks(number)).alias("block"), "item_id", F.col("at").alias("item_at"), F.col("bits").alias("item_bits"))
-        probe = _windows(corpus, "hashes", stride, length).select(F.explode(_blocks(number)).alias("block"), "doc_id", "at", "bits")
+
+    index = None
+    for length in lengths:
+        own = items.where(F.size("words").isin([n for n in sizes if window_length(n) == length]))
+        windows = own.select("item_id", _hashes(F.col("words"), 1).alias("hashes")).select("item_id", F.posexplode(_tiles("hashes", 1, length)).alias("at", "window"))
+        entry = _join_rows(windows).withColumnsRenamed({"at": "item_at", "bits": "item_bits"})
         index = entry if index is None else index.unionByName(entry)
-        probes = probe if probes is None else probes.unionByName(probe)
     if index is None:
         return documents.select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"), F.lit(0.0).alias("similarity"), F.lit(0).alias("first_word")).limit(0)
 
     index = materialize(index)
     index = F.broadcast(index) if index.count() <= MOST_BROADCAST_ROWS else index
+    corpus = documents.select("doc_id", _hashes(words_of(F.col("text")), TILE).alias("hashes"))
+    tiles = corpus.select("doc_id", F.posexplode(_tiles("hashes", TILE, TILE)).alias("tile", "hashes"))
+    cut = [(start, n) for n in lengths for start in range(0, TILE, n)]
+    windows = F.array(*[F.struct((F.col("tile") * TILE + start).alias("at"), F.slice("hashes", start + 1, n).alias("window")) for start, n in cut])
+    probes = _join_rows(tiles.select("doc_id", F.explode(windows).alias("own")).select("doc_id", "own.*"))
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS
     found = probes.join(index, "block").where(near)
     candidates = materialize(found.select("doc_id", "item_id", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word")).distinct())

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from chargeflow.llm.decontamination import find_benchmark_items, simhash, window_shape
+from chargeflow.llm.decontamination import find_benchmark_items, simhash, window_length
 from pyspark.sql import functions as F
 
 
@@ -39,7 +39,7 @@ def test_finds_items_at_any_offset_and_with_a_changed_word(spark):
 
 def test_fingerprint_is_the_majority_of_each_bit(spark):
     rng = random.Random(4)
-    for length in {window_shape(n)[1] for n in range(5, 200)}:
+    for length in {window_length(n) for n in range(5, 200)}:
         window = [rng.getrandbits(64) - (1 << 63) for _ in range(length)]
-        bits = spark.range(1).select(simhash(F.array(*[F.lit(x) for x in window]), length)).first()[0]
+        bits = spark.range(1).select(simhash(F.array(*[F.lit(x) for x in window]), F.lit(length))).first()[0]
         assert bits == sum((sum(x >> b & 1 for x in window) * 2 > length) << b for b in range(60))
