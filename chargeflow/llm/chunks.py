@@ -1,8 +1,9 @@
 """Encode a column of texts by encoding each distinct word once.
 
 Byte-level BPE first splits a text so that no token spans a border between a non-space and a
-following space. A text is therefore the concatenation of its chunks (a run of white space
-with the word after it), and equal chunks always have equal ids. A batch has far fewer
+following space, nor one between a letter and a full stop or comma. A text is therefore the
+concatenation of its chunks (a run of white space with the word after it, or what follows from
+such a stop on), and equal chunks always have equal ids. A batch has far fewer
 distinct chunks than chunks, so the encoder only sees the distinct ones; the ids of whole
 texts are then put together with numpy.
 """
@@ -21,6 +22,10 @@ from chargeflow.llm.words import SPACES, hash_runs, string_bytes
 #: texts that have any are encoded whole.
 _OTHER_SPACES = "[\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 
+_LETTERS, _STOPS = np.zeros(256, bool), np.zeros(256, bool)
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
+_STOPS[[44, 46]] = True
+
 SLICE_BYTES = 4 << 20
 
 
@@ -47,7 +52,7 @@ class ChunkEncoder:
     Keeps the ids of up to ``most_cached`` distinct chunks between calls.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], most_cached: int = 700_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list], most_cached: int = 1_200_000) -> None:
         self.encode, self.most_cached = encode, most_cached
         self._forget()
 
@@ -91,9 +96,8 @@ class ChunkEncoder:
     def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, borders = string_bytes(texts)
         space = SPACES[data]
-        # A chunk starts at a text's start and wherever white space follows a word.
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = space[1:] & ~space[:-1]
+        begins[1:-1] = (space[1:] & ~space[:-1]) | (_STOPS[data[1:]] & _LETTERS[data[:-1]])
         begins[borders[1:] - 1] = False  # the line feed that closes a row is no text
         begins[borders[:-1]] = True
         start = np.flatnonzero(begins[:-1])

@@ -101,8 +101,11 @@ def marginals(model: ToxicChain, words: WordTable) -> np.ndarray:
 
 
 def _per_row(words: WordTable, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum and maximum of each row's words; a probability below a thousandth is none."""
-    found, n = np.where(found < 1e-3, 0, found), len(words.first) - 1
+    """Sum and maximum of each row's words.
+
+    A probability below a tenth is none: else a long clean text would add up to a toxic one.
+    """
+    found, n = np.where(found < 0.1, 0, found), len(words.first) - 1
     largest = np.zeros(n)
     np.maximum.at(largest, words.rows(), found)
     return np.bincount(words.rows(), found, n), largest
