@@ -37,7 +37,9 @@ def merge_intervals(
     it is expensive to compute.
     """
     keys = list(keys)
-    rows = pack(df.select(*keys, F.col(start).alias("_s"), F.col(end).alias("_e")), keys).withColumn(
+    # Equal intervals could change places between two sorts; a union needs each only once.
+    intervals = df.select(*keys, F.col(start).alias("_s"), F.col(end).alias("_e")).distinct()
+    rows = pack(intervals, keys).withColumn(
         "_chunk", _chunk("_s", chunk_seconds)
     )
     in_chunk = Window.partitionBy(KEY, "_chunk").orderBy("_s", "_e")

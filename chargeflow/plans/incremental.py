@@ -10,7 +10,7 @@ from chargeflow.operators.kinds import METER_REQUEST, START_REQUEST, START_RESPO
 from chargeflow.plans.silver import DECODERS
 from chargeflow.sources.export_csv import BRONZE_SCHEMA
 from chargeflow.sources.store import child_dirs, current_version_dir, is_committed, read_table, write_table
-from chargeflow.streaming.source import run_to_end
+from chargeflow.streaming.source import MAX_FILE_AGE, run_to_end
 
 
 def append_new_exports(
@@ -30,7 +30,7 @@ def append_new_exports(
         .option("enforceSchema", True)
         .option("escape", "\\")
         .option("mode", "PERMISSIVE")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", MAX_FILE_AGE)
         .csv(export_glob)
     )
     writer = (

@@ -9,10 +9,14 @@ from chargeflow.sources.tables import LOG_COLUMNS
 
 LOG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOG_COLUMNS])
 
+#: Spark skips files dated longer than this before the newest one. Copies can carry any date
+#: since 1970, so the span is longer than that.
+MAX_FILE_AGE = "73000d"
+
 
 def log_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive under ``location`` (oldest first)."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    """Stream the Parquet files that arrive under ``location`` (oldest first), however old their dates."""
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)
