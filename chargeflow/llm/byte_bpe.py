@@ -85,7 +85,7 @@ class Vocabulary:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether both tokens can be neighbours in an encoding; ``pairs`` keeps the answer."""
-        if len(self.pairs) > 2_000_000:
+        if len(self.pairs) > 700_000:
             self.pairs.clear()
         found = self.pairs[left << 32 | right] = self._adjacent(left, right, _NEVER)
         return found
@@ -100,7 +100,7 @@ class Vocabulary:
         for piece in self.pattern.findall(text):
             ids = known.get(piece)
             if ids is None:
-                if len(known) > 500_000:
+                if len(known) > 300_000:
                     known.clear()
                 ids = known[piece] = self.encode_piece(piece.encode())
             found += ids

@@ -52,7 +52,7 @@ class ChunkEncoder:
     Keeps the ids of up to ``most_cached`` distinct chunks between calls.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], most_cached: int = 1_200_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list], most_cached: int = 500_000) -> None:
         self.encode, self.most_cached = encode, most_cached
         self._forget()
 
