@@ -11,20 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A zone designator directly after a clock time: Z, UTC/GMT, or +hh, +hhmm, +hh:mm.
-_ZONE_SUFFIX = r"(?i)\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(z|utc|gmt|[+-]\d{2}(:?\d{2})?)$"
+# A full date and a clock time, and the zone after it: Z, or +hh, +hhmm, +hh:mm.
+_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+_ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text -> timestamp; zone honoured, no zone means UTC, anything else NULL."""
+    """ISO-8601 date-time -> timestamp; zone honoured, no zone means UTC, anything else NULL."""
     zoned = F.try_to_timestamp(text)
     wall_clock = text.try_cast("timestamp_ntz")
     as_utc = F.try_to_timestamp(
         F.concat(F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))
     )
-    return F.when(text.rlike(_ZONE_SUFFIX), zoned).otherwise(as_utc)
+    return F.when(text.rlike(_DATE_TIME + _ZONE + r"\z"), zoned).when(text.rlike(_DATE_TIME + r"\z"), as_utc)
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.functions.numbers import int_text, round2
+from chargeflow.functions.json_text import is_json_object, json_object
+from chargeflow.functions.numbers import double_text, int_text, round2
 from chargeflow.functions.time import parse_instant
 from chargeflow.operators.kinds import (
     BOOT_REPORT,
@@ -42,7 +43,7 @@ def _envelope():
 
 
 def _decoded(log: DataFrame, kind: MessageKind) -> DataFrame:
-    return route(log, kind).select(*_envelope(), F.from_json("body", kind.body_schema).alias("b"))
+    return route(log, kind).select(*_envelope(), json_object(F.col("body"), kind.body_schema).alias("b"))
 
 
 def start_requests(log: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def meter_samples(log: DataFrame) -> DataFrame:
         parse_instant(F.col("time_text")).alias("timestamp"),
         F.col("s.measurand").alias("measurand"),
         F.col("s.phase").alias("phase"),
-        round2(F.col("s.value").try_cast("double")).alias("value"),
+        round2(double_text(F.col("s.value"))).alias("value"),
     )
 
 
@@ -139,12 +140,12 @@ def boot_reports(log: DataFrame) -> DataFrame:
     """Boot notifications whose body is a JSON object, with the hardware they report."""
     return (
         route(log, BOOT_REPORT)
-        .where(F.json_object_keys("body").isNotNull())
+        .where(is_json_object(F.col("body")))
         .select(
             "message_id",
             "charge_point_id",
             "write_timestamp",
-            F.from_json("body", BOOT_REPORT.body_schema).alias("b"),
+            json_object(F.col("body"), BOOT_REPORT.body_schema).alias("b"),
         )
         .select(
             "message_id",

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeflow.functions.json_text import is_json_object, json_object
 from chargeflow.functions.time import parse_instant
 from chargeflow.operators.kinds import KNOWN_ACTIONS, SILVER_KINDS
 from chargeflow.operators.sequences import with_previous
 from chargeflow.plans.common import message_log
-from chargeflow.plans.expected_sql import instant, json_object, json_text
+from chargeflow.plans import expected_sql
+from chargeflow.plans.expected_sql import instant, json_text
 from chargeflow.sources.store import read_table, shared_work_dir, write_table
 from chargeflow.sources.tables import LOG_COLUMNS, read_input_table
 
@@ -100,7 +102,7 @@ _TIMED_ACTIONS = ("StartTransaction", "StopTransaction", "StatusNotification", "
 def _event_and_write_times(log: DataFrame) -> DataFrame:
     """Requests that report an event time, with that time and the log's write time."""
     timed = log.where((F.col("message_type") == "2") & F.col("action").isin(*_TIMED_ACTIONS))
-    body = F.from_json("body", "timestamp string, meter_value array<struct<timestamp string>>")
+    body = json_object(F.col("body"), "timestamp string, meter_value array<struct<timestamp string>>")
     reading_times = F.transform(body["meter_value"], lambda r: parse_instant(r["timestamp"]))
     event_time = F.when(F.col("action") == "MeterValues", F.array_max(reading_times)).otherwise(
         parse_instant(body["timestamp"])
@@ -144,7 +146,7 @@ def clock_skew_per_charger(spark: SparkSession, tables_root: str) -> DataFrame:
 
 _EVENT_TIMES_SQL = f"""
 WITH t AS (
-  SELECT *, {json_object('body')} AS j FROM cp_messages
+  SELECT *, {expected_sql.json_object('body')} AS j FROM cp_messages
   WHERE message_type = '2' AND action IN ('StartTransaction', 'StopTransaction', 'StatusNotification', 'MeterValues')
 ), e AS (
   SELECT message_id, charge_point_id, action,
@@ -186,7 +188,7 @@ def unknown_body_keys(spark: SparkSession, tables_root: str) -> DataFrame:
             "charge_point_id",
             F.explode(
                 F.array_except(
-                    F.array_distinct(F.json_object_keys("body")),
+                    F.array_distinct(F.when(is_json_object(F.col("body")), F.json_object_keys("body"))),
                     F.array(*[F.lit(k) for k in known]),
                 )
             ).alias("json_key"),
@@ -225,7 +227,7 @@ def validation_problem():
         F.when(~F.coalesce(F.col("message_type").isin("2", "3", "4"), F.lit(False)), "bad_type")
         .when(~F.coalesce(F.col("action").isin(*KNOWN_ACTIONS), F.lit(False)), "bad_action")
         .when(F.coalesce(F.col("charge_point_id"), F.lit("")) == "", "no_charger")
-        .when(F.json_object_keys("body").isNull(), "bad_body")
+        .when(~is_json_object(F.col("body")), "bad_body")
     )
 
 
@@ -302,7 +304,7 @@ def heavy_hitter_chargers(spark: SparkSession, tables_root: str, share: float =
 
 def data_transfer_volume(spark: SparkSession, tables_root: str) -> DataFrame:
     """Vendor-specific data-transfer requests per vendor: messages, chargers and characters."""
-    body = F.from_json("body", "vendor_id string, data string")
+    body = json_object(F.col("body"), "vendor_id string, data string")
     rows = (
         message_log(spark, tables_root)
         .where((F.col("action") == "DataTransfer") & (F.col("message_type") == "2"))
@@ -319,7 +321,7 @@ def data_transfer_volume(spark: SparkSession, tables_root: str) -> DataFrame:
 DATA_TRANSFER_VOLUME_SQL = f"""
 WITH d AS (
   SELECT charge_point_id, {json_text('j', 'vendor_id')} AS vendor_id, {json_text('j', 'data')} AS data
-  FROM (SELECT *, {json_object('body')} AS j FROM cp_messages
+  FROM (SELECT *, {expected_sql.json_object('body')} AS j FROM cp_messages
         WHERE action = 'DataTransfer' AND message_type = '2')
 )
 SELECT vendor_id, count(*)::BIGINT AS messages, count(DISTINCT charge_point_id)::BIGINT AS chargers,
@@ -361,12 +363,12 @@ def event_time_parse_audit(spark: SparkSession, tables_root: str) -> DataFrame:
 
     def texts(kind, source):
         return log.where(kind.matches()).select(
-            F.lit(source).alias("source"), F.from_json("body", "timestamp string")["timestamp"].alias("text")
+            F.lit(source).alias("source"), json_object(F.col("body"), "timestamp string")["timestamp"].alias("text")
         )
 
     readings = (
         log.where(METER_REQUEST.matches())
-        .select(F.explode(F.from_json("body", "meter_value array<struct<timestamp string>>")["meter_value"]).alias("r"))
+        .select(F.explode(json_object(F.col("body"), "meter_value array<struct<timestamp string>>")["meter_value"]).alias("r"))
         .select(F.lit("reading").alias("source"), F.col("r.timestamp").alias("text"))
     )
     items = texts(START_REQUEST, "start").unionByName(texts(STOP_REQUEST, "stop")).unionByName(readings)
@@ -391,16 +393,16 @@ def event_time_parse_audit(spark: SparkSession, tables_root: str) -> DataFrame:
 EVENT_TIME_PARSE_AUDIT_SQL = f"""
 WITH items AS (
   SELECT 'start' AS source, {json_text('j', 'timestamp')} AS text
-  FROM (SELECT {json_object('body')} AS j FROM cp_messages
+  FROM (SELECT {expected_sql.json_object('body')} AS j FROM cp_messages
         WHERE action = 'StartTransaction' AND TRY_CAST(message_type AS INTEGER) = 2)
   UNION ALL
   SELECT 'stop', {json_text('j', 'timestamp')}
-  FROM (SELECT {json_object('body')} AS j FROM cp_messages
+  FROM (SELECT {expected_sql.json_object('body')} AS j FROM cp_messages
         WHERE action = 'StopTransaction' AND TRY_CAST(message_type AS INTEGER) = 2)
   UNION ALL
   SELECT 'reading', CASE WHEN json_type(r) = 'OBJECT' THEN {json_text('r', 'timestamp')} END
   FROM (SELECT unnest(json_extract(j, '$.meter_value[*]')) AS r
-        FROM (SELECT {json_object('body')} AS j FROM cp_messages
+        FROM (SELECT {expected_sql.json_object('body')} AS j FROM cp_messages
               WHERE action = 'MeterValues' AND TRY_CAST(message_type AS INTEGER) = 2)
         WHERE json_type(j, '$.meter_value') = 'ARRAY')
 ), o AS (

@@ -9,6 +9,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from chargeflow.functions.json_text import is_json_object
+from chargeflow.functions.numbers import double_text
 from chargeflow.functions.time import parse_instant, quarter_hour_start, utc_date, utc_hour, utc_iso_week_monday
 from chargeflow.operators import decode
 from chargeflow.sources.tables import LOG_COLUMNS
@@ -31,6 +33,32 @@ def test_bad_bodies_keep_their_rows(spark):
     assert all(r.meter_start is None and r.id_tag is None and r.timestamp is None for r in decoded)
 
 
+def test_a_body_is_exactly_one_json_object(spark):
+    good = ['{"meter_start":5}', ' {"meter_start": 5, "x": [{"y": null}]} ', "{}"]
+    bad = ['{"meter_start": 5} junk', "{'meter_start': 5}", '{"meter_start":5}{}', '{"meter_start":5},{}', '{"meter_start":5}] [',
+           '{"meter_start":5,}', '{"meter_start":NaN}', "[1]", "5", "null", "", " ", None]
+    df = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    assert [r[0] for r in df.select(is_json_object(F.col("body"))).collect()] == [True] * len(good) + [False] * len(bad)
+    rows = [_row("StartTransaction", "2", b, str(i)) for i, b in enumerate(good + bad)]
+    got = {int(r.message_id): r.meter_start for r in decode.start_requests(_log(spark, rows)).collect()}
+    assert got == {i: 5 if i < 2 else None for i in range(len(good + bad))}
+
+
+def test_only_full_date_times_are_instants(spark):
+    good = ["2026-03-02T12:30:00Z", "2026-03-02 12:30", "2026-03-02T14:30:00.000+02:00", "2026-03-02T14:30:00+0200"]
+    bad = ["12:30:00Z", "12:30", "2026", "2026-03-02", "2026-03-02T12:30:00 Europe/Berlin", "2026-13-02T12:30:00Z", "2026-03-02T12:30:00Z\n"]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = [r[0] for r in df.select(parse_instant(F.col("t"))).collect()]
+    assert got == [dt.datetime(2026, 3, 2, 12, 30)] * len(good) + [None] * len(bad)
+
+
+def test_only_decimal_and_exponent_forms_are_numbers(spark):
+    texts = ["5", "-5.25", ".5", "5.", "+1E-2", "Infinity", "-inf", "5d", "5f", "0x1p3", "1 2", "", " ", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    inf = float("inf")
+    assert [r[0] for r in df.select(double_text(F.col("t"))).collect()] == [5, -5.25, 0.5, 5, 0.01, inf, -inf] + [None] * 7
+
+
 def test_integers_must_be_32_bit_integers(spark):
     bodies = ['{"meter_start":"5"}', '{"meter_start":5.5}', '{"meter_start":3000000000}', '{"meter_start":7,"id_tag":12}']
     rows = [_row("StartTransaction", "2", b, str(i)) for i, b in enumerate(bodies)]
