@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MESSAGE_KEY = ["message_id", "message_type", "charge_point_id", "action", "body"]
 WINDOW_US = 24 * 3600 * 1_000_000
+#: How far behind the newest write time a message may arrive; Spark drops later ones.
+MOST_DISORDER = "24 hours"
 
 
 def _keep_first_arrivals(
@@ -61,7 +63,7 @@ def stream_dedup(
         log_stream(spark, log_location, files_per_batch)
         .withColumn("_write_time", parse_instant(F.col("write_timestamp")))
         .withColumn("_us", F.unix_micros("_write_time"))
-        .withWatermark("_write_time", "1 minute")
+        .withWatermark("_write_time", MOST_DISORDER)
     )
     kept = stream.groupBy(*MESSAGE_KEY).applyInPandasWithState(
         _keep_first_arrivals,

@@ -25,13 +25,17 @@ def write_batch_updates(updates_dir: str):
     return write
 
 
+def stored_batches(spark: SparkSession, updates_dir: str) -> DataFrame | None:
+    """The rows of all batches stored so far; None before the first."""
+    batches = committed_children(spark, updates_dir)
+    return spark.read.parquet(*[current_version_dir(spark, f"{updates_dir}/{b}") for b in batches]) if batches else None
+
+
 def current_rows(spark: SparkSession, updates_dir: str, keys: Sequence[str], schema) -> DataFrame:
     """The newest stored row of every key."""
-    batches = committed_children(spark, updates_dir)
-    if not batches:
+    updates = stored_batches(spark, updates_dir)
+    if updates is None:
         return spark.createDataFrame([], schema)
-    paths = [current_version_dir(spark, f"{updates_dir}/{b}") for b in batches]
-    updates = spark.read.parquet(*paths)
     values = [c for c in updates.columns if c not in keys and c != "_batch"]
     latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_row")
     return updates.groupBy(*keys).agg(latest).select(*keys, "_row.*")
