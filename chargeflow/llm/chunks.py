@@ -11,6 +11,7 @@ texts are then put together with numpy.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ class ChunkEncoder:
     def _learn(self, chunks: list[bytes]) -> None:
         encoded = self.encode([c.decode("utf-8") for c in chunks])
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.concatenate([np.asarray(x, np.uint32) for x in encoded])
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())
         first = len(self.known)
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])

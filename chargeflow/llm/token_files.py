@@ -13,6 +13,7 @@ lies beside the blocks.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +78,8 @@ def write_token_files(
     shared = spark.sparkContext.broadcast((content, dictionary))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on every core already; the tokenizer's own threads only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         text, trained = shared.value
         encoder = _encoder(text)
         compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(trained)).compress
