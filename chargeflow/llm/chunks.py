@@ -28,6 +28,8 @@ _LETTERS[[*range(65, 91), *range(97, 123)]] = True
 _STOPS[[44, 46]] = True
 
 SLICE_BYTES = 4 << 20
+#: Chunks that are encoded side by side in one string.
+JOINED = 1000
 
 
 def row_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -50,32 +52,61 @@ def ragged_gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
 class ChunkEncoder:
     """Ids of whole texts from ``encode``, a function from a list of strings to their ids.
 
-    Keeps the ids of up to ``most_cached`` distinct chunks between calls.
+    Keeps the ids of up to ``most_cached`` distinct chunks (some 50 bytes each) between calls. A library that takes
+    long per string is called less often if ``id_bytes`` tells how many bytes each id stands
+    for: new chunks are then encoded side by side in longer strings.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], most_cached: int = 500_000) -> None:
-        self.encode, self.most_cached = encode, most_cached
+    def __init__(self, encode: Callable[[list[str]], list], most_cached: int = 1_500_000, id_bytes: np.ndarray | None = None) -> None:
+        self.encode, self.most_cached, self.id_bytes = encode, most_cached, id_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        """``keys`` has the hashes of the known chunks in order, ``start`` and ``length`` where their ``ids`` are."""
+        self.keys, self.start, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.start, self.length = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int64)
 
-    def _learn(self, chunks: list[bytes]) -> None:
+    def _encode_each(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, and how many each has."""
         encoded = self.encode([c.decode("utf-8") for c in chunks])
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())
-        first = len(self.known)
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum()), lengths
+
+    def _encode_side_by_side(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_each``, for chunks that begin with a space and end with something else."""
+        flat, _ = self._encode_each([b"".join(chunks[i : i + JOINED]) for i in range(0, len(chunks), JOINED)])
+        id_ends = np.cumsum(self.id_bytes[flat])
+        chunk_ends = np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)))
+        last = np.searchsorted(id_ends, chunk_ends)
+        if not np.array_equal(id_ends[np.minimum(last, len(id_ends) - 1)], chunk_ends):
+            return self._encode_each(chunks)  # some id stands for other bytes than it should
+        return flat, np.diff(last + 1, prepend=0)
+
+    def _learn(self, keys: np.ndarray, chunks: list[bytes]) -> None:
+        if self.id_bytes is None:
+            flat, lengths = self._encode_each(chunks)
+        else:
+            joins = np.fromiter((c[:1].isspace() and not c[-1:].isspace() for c in chunks), bool, len(chunks))
+            joined, others = ([chunks[i] for i in np.flatnonzero(x).tolist()] for x in (joins, ~joins))
+            parts = [self._encode_side_by_side(joined)] * bool(joined) + [self._encode_each(others)]
+            flat, lengths = (np.concatenate(x) for x in zip(*parts))
+            keys = np.concatenate([keys[joins], keys[~joins]])
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while first + len(chunks) > len(self.start):
-            self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
         self.ids[self.used : self.used + len(flat)] = flat
-        self.start[first : first + len(chunks)] = self.used + np.cumsum(lengths) - lengths
-        self.length[first : first + len(chunks)] = lengths
+        all_keys = np.concatenate([self.keys, keys])
+        order = np.argsort(all_keys, kind="stable")
+        self.keys = all_keys[order]
+        self.start = np.concatenate([self.start, self.used + np.cumsum(lengths) - lengths])[order]
+        self.length = np.concatenate([self.length, lengths])[order]
         self.used += len(flat)
-        self.known.update(zip(chunks, range(first, first + len(chunks))))
+
+    def _unknown(self, keys: np.ndarray) -> np.ndarray:
+        """Positions of the keys that are not known."""
+        if not len(self.keys):
+            return np.arange(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.flatnonzero(self.keys[at] != keys)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each row has; null counts as empty."""
@@ -106,14 +137,15 @@ class ChunkEncoder:
         first = np.searchsorted(start, borders)
         end[first[1:] - 1] -= 1
         keys = hash_runs(data, start, end)
-        _, one, which = np.unique(keys, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        distinct = [raw[a:b] for a, b in zip(start[one].tolist(), end[one].tolist())]
-        if len(self.known) + len(distinct) > self.most_cached:
+        distinct, one, which = np.unique(keys, return_index=True, return_inverse=True)
+        new = self._unknown(distinct)
+        if len(self.keys) + len(new) > self.most_cached:
             self._forget()
-        if new := [c for c in distinct if c not in self.known]:
-            self._learn(new)
-        place = np.fromiter((self.known[c] for c in distinct), np.int64, len(distinct))[which]
+            new = np.arange(len(distinct))
+        if len(new):
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b] for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
+        place = np.searchsorted(self.keys, distinct)[which]
         lengths = self.length[place]
         sums = np.concatenate([[0], np.cumsum(lengths)])
         return ragged_gather(self.ids, self.start[place], lengths), np.diff(sums[first])

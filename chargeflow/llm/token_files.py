@@ -42,7 +42,11 @@ def _encoder(content: str) -> ChunkEncoder:
         own = tokenizers.Tokenizer.from_str(content)
         own.no_truncation()
         own.no_padding()
-        _encoders[key] = ChunkEncoder(lambda texts: [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)])
+        # A byte-level vocabulary writes each byte of a token as one character.
+        vocabulary = own.get_vocab()
+        id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        id_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
+        _encoders[key] = ChunkEncoder(lambda texts: [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)], id_bytes=id_bytes)
     return _encoders[key]
 
 
