@@ -9,7 +9,7 @@ from chargeflow.plans.session import use_utc
 from chargeflow.sources.export_csv import (
     csv_field_count,
     ends_inside_quote,
-    read_export_files,
+    parse_export_lines,
     read_export_lines,
 )
 from chargeflow.sources.store import read_table, shared_work_dir, write_table
@@ -32,10 +32,11 @@ def ingest_exports(
     """
     # Rows are clustered by kind inside each file (a local sort, no shuffle), so Parquet
     # row-group statistics let each silver job skip the row groups of other kinds.
-    log = read_export_files(spark, export_location).sortWithinPartitions("action", "message_type")
+    lines = read_export_lines(spark, export_location)
+    log = parse_export_lines(lines).sortWithinPartitions("action", "message_type")
     write_table(log, bronze_dir)
     if quarantine_dir is not None:
-        write_table(malformed_lines(read_export_lines(spark, export_location)), quarantine_dir)
+        write_table(malformed_lines(lines), quarantine_dir)
     return read_table(spark, bronze_dir)
 
 

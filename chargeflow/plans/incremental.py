@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from chargeflow.operators import decode, sessions
 from chargeflow.operators.kinds import METER_REQUEST, START_REQUEST, START_RESPONSE, STOP_REQUEST
 from chargeflow.plans.silver import DECODERS
-from chargeflow.sources.export_csv import BRONZE_SCHEMA
+from chargeflow.sources.export_csv import BRONZE_SCHEMA, LINE_OPTIONS, number_lines, parse_export_lines
 from chargeflow.sources.store import child_dirs, current_version_dir, is_committed, read_table, write_table
 from chargeflow.streaming.source import MAX_FILE_AGE, run_to_end
+from chargeflow.streaming.upserts import stored_batches
 
 
 def append_new_exports(
@@ -20,27 +21,19 @@ def append_new_exports(
 
     A file stream source remembers in its checkpoint which files it has read, so files
     arriving in any order and in any number of runs are each parsed once, and a file offered
-    again under the same path is skipped. The file sink's commit log publishes a batch's
-    files only when the batch completes, so a run stopped midway leaves no partial file and
-    the next run redoes that batch. Returns the bronze table as stored.
+    again under the same path is skipped. Each batch of files is stored under its own number and
+    published only when complete, so a run stopped midway leaves no partial file and the next
+    run replaces that batch. Returns the bronze table as stored.
     """
-    files = (
-        spark.readStream.schema(BRONZE_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", "\\")
-        .option("mode", "PERMISSIVE")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .csv(export_glob)
-    )
-    writer = (
-        files.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", bronze_dir)
-        .outputMode("append")
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_table(parse_export_lines(number_lines(batch)), f"{bronze_dir}/{batch_id:012d}")
+
+    files = spark.readStream.options(maxFileAge=MAX_FILE_AGE, **LINE_OPTIONS).text(export_glob)
+    writer = files.select("value", "_metadata").writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
     run_to_end(writer)
-    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_dir)
+    stored = stored_batches(spark, bronze_dir)
+    return spark.createDataFrame([], BRONZE_SCHEMA) if stored is None else stored
 
 
 def _silver_upto(spark: SparkSession, silver_root: str, table: str, upto: str) -> DataFrame:

@@ -6,7 +6,7 @@ from chargeflow.sources.export_csv import (
     BRONZE_SCHEMA,
     csv_field_count,
     ends_inside_quote,
-    read_export_files,
+    parse_export_lines,
     read_export_lines,
 )
 
@@ -19,6 +19,6 @@ __all__ = [
     "BRONZE_SCHEMA",
     "csv_field_count",
     "ends_inside_quote",
-    "read_export_files",
+    "parse_export_lines",
     "read_export_lines",
 ]

@@ -3,15 +3,18 @@
 Export files hold a header line and then one message per line: six comma-separated fields
 bound by position. A field holding a comma or a quote is enclosed in double quotes, and a
 quote inside it is written as ``\\"``. Files are usually gzip-compressed; gzip cannot be
-split, so parallelism comes from the number of files.
+split, so parallelism comes from the number of files. Files are read line by line, so a file
+of any size fits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeflow.operators.materialize import materialize
+
 # The bronze log: the six export fields by position, with the message type as an integer.
 BRONZE_SCHEMA = T.StructType(
     [
@@ -25,22 +28,21 @@ BRONZE_SCHEMA = T.StructType(
 )
 
 
-def read_export_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read every export file under ``location`` with the fixed six-column schema.
+#: A line ends at a line feed; a carriage return before it is not part of the line.
+LINE_OPTIONS = {"lineSep": "\n"}
+
 
-    The header line of each file is skipped whatever names it carries, empty lines give no
-    row, missing or empty fields are NULL, fields past the sixth are dropped and a message
-    type that is not an integer is NULL while the rest of the row is kept.
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """The messages in export lines (``file_name, line_no, line``) under the six-column schema.
+
+    Line 1 of each file is its header, whatever it holds, and empty lines give no row. Any other
+    line gives one: missing or empty fields are NULL, fields past the sixth are dropped and a
+    message type that is not an integer is NULL while the rest of the row is kept.
     """
-    return (
-        spark.read.schema(BRONZE_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", "\\")
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .csv(location)
-    )
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in BRONZE_SCHEMA)
+    fields = F.from_csv("line", schema, {"escape": "\\", "mode": "PERMISSIVE"})
+    messages = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    return messages.select(fields.alias("m")).select(*[F.col("m")[c].alias(c) for c in BRONZE_SCHEMA.names])
 
 
 # A quoted stretch: an opening quote, then escaped characters or anything but a quote, then
@@ -61,18 +63,27 @@ def ends_inside_quote(line: Column) -> Column:
     return line.rlike(_OPEN_AT_END)
 
 
-def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every export file under ``location`` as ``file_name, line_no, line`` (1-based lines).
+def number_lines(text: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` (1-based) of text files as Spark reads them, batch or stream.
 
-    A gzip file cannot be split, so a file is read by one task in any case; reading it whole
-    gives its line numbers, which a line-split read would lose.
+    Spark reads a file in one or more splits, each in file order within one task. A line's
+    number is its place in its split, plus the lines of the file's earlier splits. The lines are
+    stored once first, as another read could be cut into other splits.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(location, wholetext=True)
-        .select(F.input_file_name().alias("file_name"), "value")
+    read = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r$", "").alias("line"),
+        )
     )
-    body = F.regexp_replace("value", r"\n$", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    splits = read.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+    numbered = read.join(splits.withColumn("earlier", earlier), ["file_name", "split"])
+    return numbered.select("file_name", (F.col("place") - F.col("first") + F.col("earlier") + 1).alias("line_no"), "line")
+
+
+def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every export file under ``location`` as ``file_name, line_no, line`` (1-based lines)."""
+    return number_lines(spark.read.options(recursiveFileLookup=True, **LINE_OPTIONS).text(location))

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chargeflow.plans.bronze import ingest_exports, malformed_lines
-from chargeflow.sources.export_csv import csv_field_count, ends_inside_quote, read_export_lines
+from chargeflow.sources.export_csv import csv_field_count, ends_inside_quote, parse_export_lines, read_export_lines
 from chargeflow.sources.store import committed_versions, read_table, shared_work_dir, write_table
 
 # Made-up export lines: a header with other names, a good row, a short row, an extra field,
@@ -55,6 +55,30 @@ def test_export_lines_and_malformed(spark):
     assert bad == {3: 4, 4: 7}
 
 
+def test_odd_lines_keep_their_messages(spark):
+    """Made-up files: a blank first line, lines of white space, Windows line ends, several splits."""
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    message = "m{},2,CP-1,Heartbeat,2026-03-02T09:00:00+00:00,{{}}"
+    files = {
+        "blank_first": ["", message.format(0), "  ", "\t", "", message.format(1)],
+        "windows": ["header\r", message.format(2) + "\r", "\r", message.format(3) + "\r"],
+        "long": ["header", *(message.format(n) for n in range(10, 3000))],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(tmp, f"{name}.csv"), "w", newline="") as handle:
+            handle.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_export_lines(spark, tmp)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {(os.path.basename(r.file_name)[:-4], r.line_no): r.line for r in lines.collect()}
+    assert found == {(name, n): line.rstrip("\r") for name, ls in files.items() for n, line in enumerate(ls, 1)}
+    ids = [r.message_id for r in parse_export_lines(lines).collect()]
+    assert sorted(ids) == sorted(["  ", "\t", *(f"m{n}" for n in [0, 1, 2, 3, *range(10, 3000)])])
+
+
 def _fields(line: str) -> tuple[int, bool]:
     """Field count and open-quote flag by a plain left-to-right scan."""
     fields, quoted, i = 1, False, 0
