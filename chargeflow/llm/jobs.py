@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm import byte_bpe, decontamination, exact_dedup, language_id, ngram_join, substring_dedup, token_counts, token_files, toxicity
+from chargeflow.llm import byte_bpe, decontamination, exact_dedup, language_id, ngram_join, packing, substring_dedup, token_counts, token_files, toxicity, whitening
 from chargeflow.llm.labelled import remainder
 from chargeflow.llm.texts import read_documents
 from chargeflow.sources.store import shared_work_dir
@@ -78,3 +78,15 @@ def token_digests(spark: SparkSession, tables_root: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
     encoded = byte_bpe.encode_and_decode(read_documents(spark, tables_root), tokenizer_path("byte_bpe_50k.tiktoken"))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each embedding along the four largest principal components, scaled to unit variance."""
+    white = whitening.whiten(spark.read.parquet(f"{tables_root}/embeddings.parquet"), components=4)
+    return white.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def packed_documents(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 4,096 tokens."""
+    docs = read_documents(spark, tables_root)
+    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), capacity=4096, end_id=1, with_ids=False)
