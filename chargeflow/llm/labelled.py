@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,14 +11,20 @@ def remainder(modulus: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(modulus))
 
 
-def sample_per_label(rows: DataFrame, per_label: int, most_chars: int) -> pa.Table:
-    """Up to ``per_label`` rows of each ``label``, chosen by a hash of the id, in a stable order.
+def sample_per_label(rows: DataFrame, per_label: int, most: int = 20_000) -> DataFrame:
+    """About ``per_label`` rows of each ``label``, and about ``most`` in all, chosen by a hash of ``doc_id``.
 
-    ``rows`` has ``doc_id``, ``text`` and ``label``. Ids are ranked first, so that only the
-    chosen texts travel. A text longer than ``most_chars`` gives that many characters from its
-    start.
+    All rows of a label that has fewer. Each row is judged by itself, so nothing is sorted or
+    gathered; ``most`` matters where there are many labels. Rows without a label are left out.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = rows.select("doc_id", "label").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
-    chosen = rows.join(F.broadcast(ranked.select("doc_id").distinct()), "doc_id")
-    return chosen.select("doc_id", "label", F.substring("text", 1, most_chars).alias("text")).toArrow().sort_by("doc_id")
+    counts = rows.where(F.col("label").isNotNull()).groupBy("label").count()
+    labels = counts.count()
+    share = F.lit(float(min(per_label, most / max(1, labels)))) / F.col("count")
+    place = (F.xxhash64("doc_id") / F.lit(2.0**64)) + 0.5
+    return rows.join(F.broadcast(counts.select("label", share.alias("share"))), "label").where(place < F.col("share")).drop("share")
+
+
+def excerpt(text: str, most_chars: int) -> Column:
+    """``most_chars`` characters in a row from anywhere in the text, or all of a shorter one."""
+    spare = F.greatest(F.length(text) - most_chars, F.lit(0))
+    return F.substring(F.col(text), F.pmod(F.xxhash64("doc_id"), spare.cast("long") + 1).cast("int") + 1, F.lit(most_chars))

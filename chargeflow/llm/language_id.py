@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from chargeflow.llm.chunks import row_slices
-from chargeflow.llm.labelled import sample_per_label
+from chargeflow.llm.labelled import excerpt, sample_per_label
 from chargeflow.llm.texts import id_and_text
 from chargeflow.llm.words import string_bytes
 
@@ -25,6 +26,8 @@ WIDTHS = (2, 3, 4, 5)
 FILTERS = 10  # of each width
 CHANNELS = 6
 UNKNOWN = "und"
+#: Text that is cut into windows at a time; the windows take some 20 times as much.
+SLICE_BYTES = 1 << 20
 
 
 @dataclass
@@ -117,35 +120,59 @@ def train(texts: pa.Array, labels: list[str], steps: int = 1500, batch: int = 48
 
 
 def fit(docs: DataFrame, usable: Column, per_language: int = 800, most_chars: int = 4000) -> ByteNetwork:
-    """Train on up to ``per_language`` documents of each language for which ``usable`` holds."""
-    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = sample_per_label(known.select("doc_id", "text", F.col("lang").alias("label")), per_language, most_chars)
+    """Train on about ``per_language`` documents of each language for which ``usable`` holds.
+
+    A text longer than ``most_chars`` gives that many characters from anywhere in it. Documents
+    without ``lang``, or without a letter, teach nothing; if none is left, the network knows no
+    language.
+    """
+    known = docs.where(usable & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", F.col("lang").alias("label"))
+    sample = sample_per_label(known, per_language).select("doc_id", "label", excerpt("text", most_chars).alias("text")).toArrow().sort_by("doc_id")
     return train(sample["text"], sample["label"].to_pylist())
 
 
-def predict(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (its probability, 0 to 1) for every row of ``docs``.
+def classify(network: ByteNetwork, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest language of each text, and its probability."""
+    names = np.array(network.languages or [UNKNOWN], object)
+    total = np.zeros((len(texts), len(names)))
+    for low, high in row_slices(texts, SLICE_BYTES):
+        windows, row, length = cut_windows(texts.slice(low, high - low))
+        for a in range(0, len(windows) if network.languages else 0, 32):
+            p = network.probabilities(windows[a : a + 32]) * length[a : a + 32, None]
+            np.add.at(total, low + row[a : a + 32], p)
+    return names[total.argmax(1)], np.minimum(total.max(1) / np.maximum(total.sum(1), 1e-9), 1.0)
+
+
+def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
+    """``docs`` with the columns ``lang_pred`` and ``score`` (its probability, 0 to 1).
 
     Every byte of every text is looked at; a very long text only has more windows. Null texts
     and texts without a letter are ``und`` with score 0, as is everything if the network has
-    learned no language. Repeated rows and null ids are kept; other columns are ignored.
+    learned no language. Every row stays, with all its columns; earlier ones of the two names are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = shared.value
         for batch in batches:
-            for low, high in row_slices(batch["text"]):
-                part = batch.slice(low, high - low)
-                windows, row, length = cut_windows(part["text"])
-                total = np.zeros((len(part), max(1, len(net.languages))))
-                for a in range(0, len(windows) if net.languages else 0, 32):
-                    p = net.probabilities(windows[a : a + 32]) * length[a : a + 32, None]
-                    np.add.at(total, row[a : a + 32], p)
-                best = total.argmax(1)
-                score = total.max(1) / np.maximum(total.sum(1), 1e-9)
-                names = np.array([*net.languages, UNKNOWN][: max(1, len(net.languages))], object)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0)), part["lettered"]], ["doc_id", "lang_pred", "score", "lettered"])
+            language, score = classify(shared.value, batch["text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(language, pa.string()), pa.array(score)], [*batch.schema.names, "lang_pred", "score"])
+
+    rows = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
+    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    found = rows.mapInArrow(label, schema)
+    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return found.withColumns({"lang_pred": F.when(known, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(known, F.col("score")).otherwise(0.0)})
+
+
+def predict(docs: DataFrame, network: ByteNetwork) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` for every row, as :func:`with_language` gives them."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            language, score = classify(shared.value, batch["text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(language, pa.string()), pa.array(score), batch["lettered"]], ["doc_id", "lang_pred", "score", "lettered"])
 
     rows = id_and_text(docs).withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     found = rows.mapInArrow(label, "doc_id long, lang_pred string, score double, lettered boolean")

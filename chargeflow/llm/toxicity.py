@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.chunks import row_slices
-from chargeflow.llm.labelled import sample_per_label
+from chargeflow.llm.labelled import excerpt, sample_per_label
 from chargeflow.llm.texts import id_and_text
+from chargeflow.operators.materialize import materialize
 from chargeflow.llm.words import LOWER_ASCII, WordTable, word_table
 
 #: Every byte that is no ASCII letter and no part of a longer character ends a word.
 _NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
-#: Words in a chain. A longer text is several chains, so memory doesn't follow its length.
+#: Words that are worked through one by one; stretches of so many words run side by side.
 CHAIN = 64
 
 
@@ -59,35 +60,65 @@ def words_of(texts: pa.Array) -> WordTable:
     return word_table(texts, LOWER_ASCII, _NO_LETTER)
 
 
-def chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of the chains of words that rows are cut into."""
+def chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and length of the stretches of words that rows are cut into, and each one's place in its row."""
     counts = np.diff(first)
     pieces = -(-counts // CHAIN)
-    within = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * CHAIN
-    return np.repeat(first[:-1], pieces) + within, np.minimum(np.repeat(counts, pieces) - within, CHAIN)
+    place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return np.repeat(first[:-1], pieces) + place * CHAIN, np.minimum(np.repeat(counts, pieces) - place * CHAIN, CHAIN), place
 
 
-def forward_backward(emissions: np.ndarray, follow: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _scaled(x: np.ndarray) -> np.ndarray:
+    return x / x.sum(-1, keepdims=True)
+
+
+def _borders(own: np.ndarray, inside: np.ndarray, step: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each stretch say about its first and last word.
+
+    A stretch acts on what comes before it as a 2 x 2 matrix. The matrices are computed side by
+    side; then the stretches of a row pass their results on, first to last and back.
+    """
+    n = len(place)
+    through = np.eye(2) * own[0][:, None, :]  # stretch x first state x last state
+    for t in range(1, CHAIN):
+        moved = (through @ step) * own[t][:, None, :]
+        through = np.where(inside[:, t, None, None], moved / moved.sum((1, 2), keepdims=True), through)
+    lead, ahead = np.ones((n, 2)), np.ones((n, 2))
+    deepest = int(place.max(initial=0))
+    by_place = np.argsort(place, kind="stable")
+    borders = np.searchsorted(place[by_place], np.arange(deepest + 2))
+    for k in range(1, deepest + 1):
+        at = by_place[borders[k] : borders[k + 1]]
+        lead[at] = _scaled((lead[at - 1, None] @ through[at - 1])[:, 0] @ step)
+    for k in range(deepest, 0, -1):
+        at = by_place[borders[k] : borders[k + 1]]
+        ahead[at - 1] = _scaled((through[at] @ ahead[at, :, None])[:, :, 0] @ step.T)
+    return lead, ahead
+
+
+def forward_backward(emissions: np.ndarray, follow: np.ndarray, start: np.ndarray, length: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability of the toxic state, and the expected number of each transition."""
     at = start[:, None] + np.arange(CHAIN)
     inside = np.arange(CHAIN) < length[:, None]
     toxic = np.exp(np.clip(np.where(inside, emissions[np.minimum(at, len(emissions) - 1)], 0), -30, 30)).T
-    own = np.stack([np.ones_like(toxic), toxic], 2)  # place x chain x state
+    own = np.stack([np.ones_like(toxic), toxic], 2)  # place x stretch x state
     step = np.exp(follow)
-    forward = np.empty_like(own)
-    forward[0] = own[0] / own[0].sum(1, keepdims=True)
+    lead, ahead = _borders(own, inside, step, place)
+    forward, backward = np.empty_like(own), np.empty_like(own)
+    forward[0] = _scaled(lead * own[0])
     for t in range(1, CHAIN):
-        f = (forward[t - 1] @ step) * own[t]
-        forward[t] = f / f.sum(1, keepdims=True)
-    backward = np.ones_like(own)
+        forward[t] = _scaled((forward[t - 1] @ step) * own[t])
     moves = np.zeros((2, 2))
+    backward[-1] = ahead
     for t in range(CHAIN - 2, -1, -1):
-        ahead = backward[t + 1] * own[t + 1]
-        both = forward[t][:, :, None] * step * ahead[:, None, :]
+        next_word = backward[t + 1] * own[t + 1]
         goes_on = inside[:, t + 1]
-        moves += (both[goes_on] / both[goes_on].sum((1, 2), keepdims=True)).sum(0)
-        b = ahead @ step.T
-        backward[t] = np.where(goes_on[:, None], b / b.sum(1, keepdims=True), 1.0)
+        both = (forward[t][:, :, None] * step * next_word[:, None, :])[goes_on]
+        moves += (both / both.sum((1, 2), keepdims=True)).sum(0)
+        backward[t] = np.where(goes_on[:, None], _scaled(next_word @ step.T), ahead)
+    later = np.flatnonzero(place)
+    both = forward[-1][later - 1][:, :, None] * step * (own[0] * backward[0])[later][:, None, :]
+    moves += (both / both.sum((1, 2), keepdims=True)).sum(0)
     both = forward * backward
     found = np.zeros(len(emissions))
     found[at[inside]] = (both[..., 1] / both.sum(2)).T[inside]
@@ -125,15 +156,15 @@ def train(texts: pa.Array, toxic: np.ndarray, marked: np.ndarray, share: float,
     if len(words.hashes):
         place = model.place(words.hashes)
         label = np.isin(words.hashes, marked) & toxic[row]
-        start, length = chains(words.first)
+        start, length, order = chains(words.first)
         follows = np.ones(len(label), bool)
-        follows[start] = False
+        follows[start[order == 0]] = False
         after = np.flatnonzero(follows)
         seen = np.bincount(2 * label[after - 1] + label[after], minlength=4).reshape(2, 2)
         occurs = np.bincount(place, minlength=len(known) + 1)
         wanted = np.bincount(place, label, len(known) + 1)
         for _ in range(rounds):
-            found, moves = forward_backward(model.weights[place], model.follow, start, length)
+            found, moves = forward_backward(model.weights[place], model.follow, start, length, order)
             # The gradient by how often a feature occurs: one step size suits rare and common words.
             model.weights += 4 * ((wanted - np.bincount(place, found, len(known) + 1)) / (occurs + 1) - 0.002 * model.weights)
             model.follow += (seen - moves) / (moves.sum(1, keepdims=True) + 1)
@@ -148,7 +179,7 @@ def train(texts: pa.Array, toxic: np.ndarray, marked: np.ndarray, share: float,
     return model
 
 
-def telling_words(rows: DataFrame, least_evidence: float = 30.0, most: int = 20_000) -> list[str]:
+def telling_words(rows: DataFrame, least_evidence: float = 20.0, most: int = 20_000) -> list[str]:
     """Words more frequent in toxic documents than chance allows, over all labelled rows.
 
     ``least_evidence`` is the likelihood-ratio statistic of a word's documents being toxic as
@@ -167,16 +198,23 @@ def telling_words(rows: DataFrame, least_evidence: float = 30.0, most: int = 20_
     return [r.word for r in telling.where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), "word").limit(most).collect()]
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 1000, most_chars: int = 20_000) -> ToxicChain:
-    """Learn from the documents for which ``usable`` holds and ``labels.toxic`` is 0 or 1.
+def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 8000, per_label_in_chain: int = 1000, most_chars: int = 20_000) -> ToxicChain:
+    """Learn from documents for which ``usable`` holds and ``labels.toxic`` is 0 or 1.
 
-    Word counts cover all of them; the chain is trained on up to ``per_label`` of each label.
+    Telling words are counted in the texts of about ``per_label`` documents of each label, and
+    about ``per_label_in_chain`` of these train the chain; a text longer than ``most_chars`` gives it
+    that many characters from anywhere. The sample is drawn from ``labels``, so that no other text
+    is read or moved. Of contradicting labels, toxic counts. Without documents of both labels,
+    every score is the same.
     """
-    toxic = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
-    rows = docs.where(usable & F.col("text").isNotNull()).select("doc_id", "text").join(toxic, "doc_id")
+    known = labels.where(usable & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
+    share = known.agg(F.avg("label")).first()[0] or 0.0
+    drawn = materialize(sample_per_label(known, per_label).select("doc_id", "label"))
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     telling = telling_words(rows)
-    share = rows.agg(F.avg("label")).first()[0] or 0.0
-    sample = sample_per_label(rows, per_label, most_chars)
+    few = materialize(sample_per_label(drawn, per_label_in_chain).select("doc_id", "label"))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(few), "doc_id")
+    sample = texts.select("doc_id", "label", excerpt("text", most_chars).alias("text")).toArrow().sort_by("doc_id")
     marked = np.unique(words_of(pa.array(telling, pa.string())).hashes)
     return train(sample["text"], sample["label"].to_numpy() > 0, marked, share)
 
