@@ -1,8 +1,6 @@
 """Prepare a document corpus for training: five stages, each on what the one before kept.
 
-Every stage takes ``(spark, docs, tables_root)`` and returns a DataFrame, which is stored as
-Parquet and read again as the next stage's ``docs``. All but the last return the columns of
-``documents``.
+A stage's result is stored as Parquet and read again as the next stage's ``docs``.
 """
 
 from __future__ import annotations
@@ -10,56 +8,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chargeflow.llm import byte_bpe, decontamination, exact_dedup, language_id, ngram_join
-from chargeflow.llm.jobs import tokenizer_path
-from chargeflow.llm.texts import read_documents, without
+from chargeflow.llm import corpus_stages
+from chargeflow.llm.texts import read_documents
 from chargeflow.sources.store import shared_work_dir
 
-
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Drop texts without a letter, and rows without an id, which no later stage could name."""
-    docs = docs.where("doc_id is not null")
-    predicted = language_id.predict(docs, language_id.fit(docs, F.lit(True)))
-    return without(docs, predicted.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id"))
-
-
-def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Of equal texts keep the document with the smallest id, and one row of repeated ones."""
-    judged = exact_dedup.exact_duplicates(docs).groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    keyed = docs.withColumn("text_sha256", exact_dedup.normalised_digest(F.col("text")))
-    kept = without(keyed, judged.where(~F.col("kept")).select("doc_id", "text_sha256"))
-    repeated = judged.where(F.col("kept") & (F.col("n") > 1)).select("doc_id", "text_sha256")
-    single = without(kept, repeated)
-    merged = kept.join(repeated, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id", "text_sha256"])
-    return single.unionByName(merged).select(docs.columns)
-
-
-def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Of documents linked by 80 % equal five-word shingles keep the one with the smallest id."""
-    groups = ngram_join.similar_documents(docs, words=5, percent=80)
-    return without(docs, groups.where("doc_id <> component_id").select("doc_id"))
-
-
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    items = spark.read.parquet(f"{tables_root}/benchmark.parquet")
-    return without(docs, decontamination.find_benchmark_items(docs, items).select("doc_id"))
-
-
-def encode_texts(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Token ids of every document, with the digest of what they decode to."""
-    encoded = byte_bpe.encode_and_decode(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
-    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-
-
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
-    ("language_id", keep_known_languages),
-    ("exact_dedup", keep_first_copies),
-    ("ngram_join", keep_one_of_similar),
-    ("decontamination", drop_benchmark_leaks),
-    ("byte_bpe", encode_texts),
+    ("language_id", corpus_stages.keep_known_languages),
+    ("exact_dedup", corpus_stages.keep_first_copies),
+    ("ngram_join", corpus_stages.keep_one_of_similar),
+    ("decontamination", corpus_stages.drop_benchmark_leaks),
+    ("byte_bpe", corpus_stages.encode_texts),
 ]
 
 
