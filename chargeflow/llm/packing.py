@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,7 +32,7 @@ from chargeflow.llm.chunks import ChunkEncoder, row_slices
 from chargeflow.llm.texts import id_and_text
 from chargeflow.operators.materialize import materialize
 
-#: Stands between words that are encoded in one call; words that have it are encoded alone.
+#: Stands between words that are encoded in one call; words near one that has it are encoded alone.
 MARK = "\x01"
 #: Words in one call of the tokenizer.
 JOINED = 1000
@@ -41,43 +41,40 @@ LEAST_PLACED = 1 / 500
 #: Sequences that a task fills at a time with what the rounds left.
 BLOCK = 256
 
-_encoders: dict[str, ChunkEncoder] = {}
+_encoders: dict[str, WordEncoder] = {}
 
 
-def side_by_side(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[list[int]]]:
-    """``encode`` for many short texts, in fewer and longer calls.
+class WordEncoder(ChunkEncoder):
+    """Encodes many new words in one call of the tokenizer.
 
-    Only for tokenizers that drop white space and encode the words between it one by one.
+    Only for tokenizers that drop white space and encode what stands between it by itself. A mark
+    between the words shows where the ids of each one end.
     """
-    mark = encode([MARK])[0]
-
-    def joined(texts: list[str]) -> list[list[int]]:
-        found: list = [None] * len(texts)
-        plain = [i for i, t in enumerate(texts) if MARK not in t]
-        for a in range(0, len(plain), JOINED):
-            part = plain[a : a + JOINED]
-            ids = np.array(encode([f" {MARK} ".join(texts[i] for i in part)])[0], np.int64)
-            borders = np.flatnonzero(ids == mark[0])
-            if len(borders) == len(part) - 1:
-                for i, own in zip(part, np.split(ids, borders)):
-                    found[i] = own[1:] if i != part[0] else own
-        alone = [i for i, own in enumerate(found) if own is None]
-        for i, own in zip(alone, encode([texts[i] for i in alone])):
-            found[i] = own
-        return found
 
-    return joined if len(mark) == 1 else encode
+    def _encode_each(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        mark = self.encode([MARK])[0]
+        parts = [chunks[i : i + JOINED] for i in range(0, len(chunks), JOINED)]
+        joined = self.encode([f" {MARK} ".join(c.decode("utf-8") for c in part) for part in parts])
+        found = []
+        for part, own in zip(parts, joined):
+            ids = np.array(own, np.uint32)
+            borders = np.flatnonzero(ids == mark[0])
+            if len(mark) == 1 and len(borders) == len(part) - 1:
+                found.append((np.delete(ids, borders), np.diff(borders, prepend=-1, append=len(ids)) - 1))
+            else:  # a word has the mark itself
+                found.append(super()._encode_each(part))
+        flat, lengths = zip(*found) if found else ([np.zeros(0, np.uint32)], [np.zeros(0, np.int64)])
+        return np.concatenate(flat), np.concatenate(lengths)
 
 
-def _encoder(content: str) -> ChunkEncoder:
+def _encoder(content: str) -> WordEncoder:
     """Built once in each Python worker."""
     key = hashlib.sha256(content.encode()).hexdigest()
     if key not in _encoders:
         own = tokenizers.Tokenizer.from_str(content)
         own.no_truncation()
         own.no_padding()
-        encode = lambda texts: [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
-        _encoders[key] = ChunkEncoder(side_by_side(encode), most_cached=500_000)
+        _encoders[key] = WordEncoder(lambda texts: [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)])
     return _encoders[key]
 
 
@@ -226,7 +223,9 @@ def place_by_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         both = gaps.unionByName(waiting.select(*row("length", True, "piece")))
         order = [F.desc("size"), "is_piece", "number"]
         swept = materialize(both.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(_sweep, _SWEPT))
+        # Stored as well: the next round and the result both read it.
         met, placed, left = _match_across(swept)
+        met = materialize(met)
         done.append(met.where("piece is not null and sequence is not null").select("piece", F.col("sequence").alias("sequence_id"), (capacity - F.col("gap")).alias("offset")))
         waiting = met.where("sequence is null").select("piece", "length")
         gaps = met.where("sequence is not null").select((F.col("gap") - F.coalesce("length", F.lit(0))).alias("gap"), "sequence").where("gap > 0").select(*row("gap", False, "sequence"))
