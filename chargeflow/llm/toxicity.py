@@ -198,7 +198,7 @@ def telling_words(rows: DataFrame, least_evidence: float = 20.0, most: int = 20_
     return [r.word for r in telling.where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), "word").limit(most).collect()]
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 8000, per_label_in_chain: int = 1000, most_chars: int = 20_000) -> ToxicChain:
+def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 8000, per_label_in_chain: int = 1000, most_chars: int = 4000) -> ToxicChain:
     """Learn from documents for which ``usable`` holds and ``labels.toxic`` is 0 or 1.
 
     Telling words are counted in the texts of about ``per_label`` documents of each label, and
