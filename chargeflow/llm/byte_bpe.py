@@ -187,6 +187,9 @@ def binary_column(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
 
 
+#: Text that is encoded at a time; the work takes some 30 times as much memory.
+SLICE_BYTES = 1 << 20
+
 _tools: dict[str, tuple[ChunkEncoder, Decoder]] = {}
 
 
@@ -211,13 +214,14 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _tools_of(ranks.value, rank_file)
         for batch in batches:
-            for low, high in row_slices(batch["text"]):
+            for low, high in row_slices(batch["text"], SLICE_BYTES):
                 ids, counts = encoder(batch["text"].slice(low, high - low))
                 data, sizes = decoder(ids, counts)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(low, high - low), pa.array(counts, pa.int64()), binary_column(ids.view(np.uint8), 4 * counts), binary_column(data, sizes)],
                     ["doc_id", "n_tokens", "ids", "decoded"],
                 )
+            pa.default_memory_pool().release_unused()
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded binary")
 
