@@ -11,11 +11,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_object(text: Column, fields: str) -> Column:
     """The named ``fields`` (DDL) of a text that is exactly one JSON object; else NULL.
 
-    Spark's parser stops after the first value and ignores what follows. As the first of two
-    array elements the text must end where its object ends. A field of the wrong type is NULL.
+    Spark's parser stops after the first value and ignores what follows. So the text must be one
+    element when it stands alone in an array, and the first of two when another one follows: a
+    text that closes the array itself fails one of the two. A field of the wrong type is NULL.
     """
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", _STRICT)
-    return F.when(F.size(pair) == 2, pair[0])
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when((F.size(pair) == 2) & (alone == 1), pair[0])
 
 
 def is_json_object(text: Column) -> Column:

@@ -107,3 +107,32 @@ def peak_concurrency(
         F.max("_peak").alias("peak"),
         F.min_by("_local_at", F.struct(-F.col("_peak"), F.col("_local_at"))).alias("peak_start"),
     )
+
+
+def running_levels(
+    changes: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    levels: Sequence[str],
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """Running sums of changes: what holds from each instant on, per key.
+
+    ``changes`` has a row for each change of the ``levels`` columns. Returns ``keys..., <time>, until,
+    levels...``: the sums of all changes up to and including ``time``, which hold until the key's
+    next change (``until`` is NULL after its last). A load over a whole time range is thus two rows,
+    however long the range. Use decimals where sums must return to zero. A NULL key is a key of its
+    own; ``time`` must be non-NULL.
+    """
+    keys, levels = list(keys), list(levels)
+    rows = pack(changes.select(*keys, time, *levels), keys)
+    events = materialize(rows.groupBy(KEY, time).agg(*[F.sum(c).alias(c) for c in levels]).withColumn("_chunk", _chunk(time, chunk_seconds)))
+    in_chunk = Window.partitionBy(KEY, "_chunk").orderBy(time)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = events.select(KEY, "_chunk", time, F.lead(time).over(in_chunk).alias("_next"), *[F.sum(c).over(upto).alias(c) for c in levels])
+    chunks = events.groupBy(KEY, "_chunk").agg(F.min(time).alias("_first"), *[F.sum(c).alias(c) for c in levels])
+    across = Window.partitionBy(KEY).orderBy("_chunk")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(KEY, "_chunk", F.lead("_first").over(across).alias("_next_chunk"), *[F.sum(c).over(before).alias(f"_before_{c}") for c in levels])
+    summed = [(F.col(c) + F.coalesce(F.col(f"_before_{c}"), F.lit(0))).alias(c) for c in levels]
+    return unpack(local.join(carried, [KEY, "_chunk"]).select(KEY, time, F.coalesce("_next", "_next_chunk").alias("until"), *summed), keys)

@@ -38,9 +38,12 @@ def session_table(log: DataFrame) -> DataFrame:
     return sessions.charge_sessions(decode.stop_requests(log), starts, parking)
 
 
-def distinct_sessions(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Distinct rows of the session table; identical rows count once in the reports."""
-    return session_table(message_log(spark, tables_root)).distinct()
+def distinct_sessions(spark: SparkSession, tables_root: str, stored: DataFrame | None = None) -> DataFrame:
+    """Distinct rows of the session table; identical rows count once in the reports.
+
+    ``stored`` is a session table built before; without it, the sessions come from the raw log.
+    """
+    return (session_table(message_log(spark, tables_root)) if stored is None else stored).distinct()
 
 
 def latest_registry(charge_points: DataFrame) -> DataFrame:
@@ -73,8 +76,8 @@ def with_site(df: DataFrame, current_registry: DataFrame) -> DataFrame:
     )
 
 
-def sessions_with_site(spark: SparkSession, tables_root: str) -> DataFrame:
-    return with_site(distinct_sessions(spark, tables_root), registry(spark, tables_root))
+def sessions_with_site(spark: SparkSession, tables_root: str, stored: DataFrame | None = None) -> DataFrame:
+    return with_site(distinct_sessions(spark, tables_root, stored), registry(spark, tables_root))
 
 
 def normalised_tag(tag):

@@ -154,14 +154,14 @@ DURATION_BUCKETS = [
 ]
 
 
-def session_duration_histogram(spark: SparkSession, tables_root: str) -> DataFrame:
+def session_duration_histogram(spark: SparkSession, tables_root: str, stored: DataFrame | None = None) -> DataFrame:
     """Sessions per duration bucket; every bucket is reported, empty ones with 0."""
     hours = F.col("total_time")
     bucket = F.when(hours.isNull(), "unknown").when(hours < 0, "negative")
     for label, low, high in DURATION_BUCKETS:
         bucket = bucket.when((hours >= low) & (hours < high) if high is not None else hours >= low, label)
     labels = ["unknown", "negative", *[b[0] for b in DURATION_BUCKETS]]
-    counts = distinct_sessions(spark, tables_root).select(bucket.alias("bucket")).groupBy().agg(
+    counts = distinct_sessions(spark, tables_root, stored).select(bucket.alias("bucket")).groupBy().agg(
         *[F.count_if(F.col("bucket") == b).alias(f"_n{i}") for i, b in enumerate(labels)]
     )
     cells = [F.struct(F.lit(b).alias("bucket"), F.col(f"_n{i}").alias("sessions")) for i, b in enumerate(labels)]
@@ -182,10 +182,10 @@ SELECT l.bucket, count(b.bucket)::BIGINT AS sessions FROM labels l LEFT JOIN b O
 """
 
 
-def daily_kpi(spark: SparkSession, tables_root: str) -> DataFrame:
+def daily_kpi(spark: SparkSession, tables_root: str, stored: DataFrame | None = None) -> DataFrame:
     """Network figures per UTC day of session end."""
     return (
-        distinct_sessions(spark, tables_root)
+        distinct_sessions(spark, tables_root, stored)
         .where(F.col("stop_timestamp").isNotNull())
         .groupBy(utc_date(F.col("stop_timestamp")).alias("day"))
         .agg(
@@ -206,10 +206,10 @@ FROM {DISTINCT_SESSIONS} WHERE stop_timestamp IS NOT NULL GROUP BY 1
 """
 
 
-def charger_daily_energy(spark: SparkSession, tables_root: str) -> DataFrame:
+def charger_daily_energy(spark: SparkSession, tables_root: str, stored: DataFrame | None = None) -> DataFrame:
     """Sessions, energy, hours and parking hours per charger and UTC start day."""
     return (
-        distinct_sessions(spark, tables_root)
+        distinct_sessions(spark, tables_root, stored)
         .where(F.col("charge_point_id").isNotNull() & F.col("start_timestamp").isNotNull())
         .groupBy("charge_point_id", utc_date(F.col("start_timestamp")).alias("day"))
         .agg(
@@ -349,13 +349,13 @@ FROM range(1, 8) w(weekday) LEFT JOIN c ON c.weekday = w.weekday GROUP BY w.week
 )
 
 
-def charger_utilization_daily(spark: SparkSession, tables_root: str) -> DataFrame:
+def charger_utilization_daily(spark: SparkSession, tables_root: str, stored: DataFrame | None = None) -> DataFrame:
     """Share of each UTC day in which a charger had at least one session in progress.
 
     Concurrent sessions on one charger are merged first, so overlapping time counts once.
     """
     intervals = materialize(
-        distinct_sessions(spark, tables_root)
+        distinct_sessions(spark, tables_root, stored)
         .where(
             F.col("charge_point_id").isNotNull()
             & F.col("start_timestamp").isNotNull()

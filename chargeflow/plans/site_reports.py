@@ -36,16 +36,16 @@ def registry_latest(spark: SparkSession, tables_root: str) -> DataFrame:
 REGISTRY_LATEST_SQL = REGISTRY_LATEST_WITH_VERSIONS
 
 
-def _sessions_by_site(spark, tables_root):
-    return sessions_with_site(spark, tables_root).where(
+def _sessions_by_site(spark, tables_root, stored=None):
+    return sessions_with_site(spark, tables_root, stored).where(
         F.col("charge_point_id").isNotNull() & F.col("start_timestamp").isNotNull()
     )
 
 
-def site_daily_energy(spark: SparkSession, tables_root: str) -> DataFrame:
+def site_daily_energy(spark: SparkSession, tables_root: str, stored: DataFrame | None = None) -> DataFrame:
     """Sessions, energy and active chargers per site and UTC start day."""
     return (
-        _sessions_by_site(spark, tables_root)
+        _sessions_by_site(spark, tables_root, stored)
         .groupBy("site_id", utc_date(F.col("start_timestamp")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("sessions"),
@@ -71,9 +71,9 @@ def _with_country(df: DataFrame, spark, tables_root) -> DataFrame:
     return df.join(sites, df["site_id"] == sites["_site"], "left").drop("_site")
 
 
-def energy_rollup_country_site(spark: SparkSession, tables_root: str) -> DataFrame:
+def energy_rollup_country_site(spark: SparkSession, tables_root: str, stored: DataFrame | None = None) -> DataFrame:
     """Sessions and energy rolled up from site to country to the whole network."""
-    sessions = _with_country(_sessions_by_site(spark, tables_root), spark, tables_root)
+    sessions = _with_country(_sessions_by_site(spark, tables_root, stored), spark, tables_root)
     rolled = sessions.rollup("country_code", "site_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("total_energy").alias("energy_kwh"),

@@ -1,6 +1,6 @@
 """Tables written as immutable versions with an append-only commit log.
 
-A job never deletes earlier output. Each write goes to a fresh version folder
+A job never overwrites earlier output. Each write goes to a fresh version folder
 ``<table>/v-<stamp>`` and becomes current only when an empty marker file
 ``<table>/_commits/<stamp>`` is created after Spark's own job commit. Readers take the
 newest committed version, so
@@ -9,7 +9,7 @@ newest committed version, so
 * rerunning the job publishes a complete new version that replaces the old one for readers;
 * the location may be on any file system Spark's Hadoop layer can reach.
 
-Old versions stay until an operator's retention policy removes them.
+Old versions stay until the job that wrote them removes them (:func:`remove_version`).
 """
 
 from __future__ import annotations
@@ -73,6 +73,14 @@ def current_version_dir(spark: SparkSession, table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/v-{versions[-1]}"
 
 
+def remove_version(spark: SparkSession, version_dir: str) -> None:
+    """Remove a version that the calling job wrote itself: first its marker, so that no reader finds it, then its files."""
+    table_dir, _, name = version_dir.rpartition("/v-")
+    fs, marker = _path(spark, f"{table_dir}/{_COMMITS}/{name}")
+    fs.delete(marker, False)
+    fs.delete(_path(spark, version_dir)[1], True)
+
+
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the current committed version of a table written by :func:`write_table`."""
     return spark.read.parquet(current_version_dir(spark, table_dir))

@@ -32,7 +32,8 @@ def _keep_first_arrivals(
     """Keep a row unless a copy of the message arrived at most 24 hours of write time before.
 
     State is the write time (epoch microseconds) of the message's latest arrival; it times
-    out once the watermark is 24 hours past it, after which no copy can be dropped anyway.
+    out once the watermark is 24 hours past it, after which no copy can be dropped anyway. Rows
+    whose write time can't be read are all kept.
     """
     if state.hasTimedOut:
         state.remove()
@@ -41,10 +42,14 @@ def _keep_first_arrivals(
     last = state.get[0] if state.exists else None
     keep = []
     for us in rows["_us"].tolist():
+        if pd.isna(us):
+            keep.append(True)
+            continue
         keep.append(last is None or us - last > WINDOW_US)
         last = us if last is None else max(last, us)
-    state.update((int(last),))
-    state.setTimeoutTimestamp(int(last // 1000) + WINDOW_US // 1000)
+    if last is not None:
+        state.update((int(last),))
+        state.setTimeoutTimestamp(int(last // 1000) + WINDOW_US // 1000)
     kept = rows[keep]
     if len(kept):
         yield kept[LOG_COLUMNS]

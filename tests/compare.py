@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["cp_messages", "cp_log_lines", "charge_points", "charge_sites"]
+TABLES = ["cp_messages", "cp_log_lines", "charge_points", "charge_sites", "site_tariffs"]
 
 
 def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:
