@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from chargeflow.functions.json_text import is_json_object
+from chargeflow.functions.json_text import is_json_object, json_object
 from chargeflow.functions.numbers import double_text
 from chargeflow.functions.time import parse_instant, quarter_hour_start, utc_date, utc_hour, utc_iso_week_monday
 from chargeflow.operators import decode
@@ -141,3 +141,9 @@ def test_time_functions_ignore_the_session_zone(spark):
     assert first[0][1] == dt.date(2026, 3, 2) and first[0][2] == 23
     assert first[0][4] == dt.date(2026, 3, 2)
     assert all(v is None for v in first[3] + first[4] + first[5])
+
+
+def test_text_after_an_object_makes_a_body_invalid(spark):
+    bodies = ['{"a": 5}', ' {"a": 5} ', '{"a": 5},null]', '{"a": 5},null],{}', '{"a": 5}]', '{"a": 5},{}', '{"a": 5} x', "[]", "", None]
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select(json_object(F.col("body"), "a int").getField("a"), is_json_object(F.col("body"))).collect()
+    assert [tuple(r) for r in found] == [(5, True)] * 2 + [(None, False)] * 8

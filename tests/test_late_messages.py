@@ -31,6 +31,15 @@ def test_a_message_written_earlier_than_the_newest_is_kept_once(spark):
     assert sorted(r.message_id for r in spark.read.parquet(f"{root}/log").collect()) == ["a", "b", "late"]
 
 
+def test_messages_with_unreadable_write_times_stay(spark):
+    root = shared_work_dir(spark, "test_unreadable_times")
+    row = lambda mid, written: (mid, "2", "CP-1", "Heartbeat", written, "{}")
+    landing = _arrive(spark, root, [[row("a", "x"), row("b", "2026-03-02T11:00:00Z")], [row("b", None), row("b", "2026-03-02T11:00:00Z")]])
+    stream_dedup(spark, landing, f"{root}/log", f"{root}/checkpoint", files_per_batch=1)
+    kept = sorted((r.message_id, r.write_timestamp or "") for r in spark.read.parquet(f"{root}/log").collect())
+    assert kept == [("a", "x"), ("b", ""), ("b", "2026-03-02T11:00:00Z")]
+
+
 def test_a_charger_clock_that_runs_ahead_loses_no_samples(spark):
     root = shared_work_dir(spark, "test_late_power")
     batches = [
