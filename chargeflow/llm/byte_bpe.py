@@ -85,7 +85,7 @@ class Vocabulary:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether both tokens can be neighbours in an encoding; ``pairs`` keeps the answer."""
-        if len(self.pairs) > 700_000:
+        if len(self.pairs) > 400_000:
             self.pairs.clear()
         found = self.pairs[left << 32 | right] = self._adjacent(left, right, _NEVER)
         return found
@@ -100,7 +100,7 @@ class Vocabulary:
         for piece in self.pattern.findall(text):
             ids = known.get(piece)
             if ids is None:
-                if len(known) > 300_000:
+                if len(known) > 30_000:  # callers keep the ids of whole words themselves
                     known.clear()
                 ids = known[piece] = self.encode_piece(piece.encode())
             found += ids
@@ -197,7 +197,7 @@ def _tools_of(ranks: dict[bytes, int], key: str) -> tuple[ChunkEncoder, Decoder]
     """Built once in each Python worker, which runs many tasks."""
     if key not in _tools:
         vocabulary = Vocabulary(ranks)
-        _tools[key] = ChunkEncoder(lambda texts: [vocabulary.encode(t) for t in texts]), Decoder(ranks)
+        _tools[key] = ChunkEncoder(lambda texts: [vocabulary.encode(t) for t in texts], most_cached=600_000), Decoder(ranks)
     return _tools[key]
 
 
