@@ -194,7 +194,7 @@ _tools: dict[str, tuple[ChunkEncoder, Decoder]] = {}
 
 
 def _tools_of(ranks: dict[bytes, int], key: str) -> tuple[ChunkEncoder, Decoder]:
-    """Built once in each Python worker, which runs many tasks."""
+    """Built once in each task."""
     if key not in _tools:
         vocabulary = Vocabulary(ranks)
         _tools[key] = ChunkEncoder(lambda texts: [vocabulary.encode(t) for t in texts], most_cached=600_000), Decoder(ranks)
@@ -222,6 +222,8 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
                     ["doc_id", "n_tokens", "ids", "decoded"],
                 )
             pa.default_memory_pool().release_unused()
+        # The worker lives on and may do other work next, which needs the memory.
+        _tools.clear()
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded binary")
 
