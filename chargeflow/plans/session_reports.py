@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions.time import utc_date, utc_hour, utc_month_start
 from chargeflow.operators import decode
+from chargeflow.operators.components import component_labels
 from chargeflow.operators.intervals import merge_intervals
 from chargeflow.operators.materialize import materialize
 from chargeflow.operators.sequences import with_previous
@@ -423,35 +424,14 @@ FROM occ JOIN cnt ON occ.charge_point_id = cnt.charge_point_id AND occ.day = cnt
 def card_charger_components(edges: DataFrame) -> DataFrame:
     """Connected components of a card-charger graph given as ``tag, charger`` edges.
 
-    Each node is labelled with the smallest charger id of its component. Labels spread by
-    alternating min-propagation over the edge table (chargers -> cards -> chargers) until no
-    label changes; labels only decrease, so this ends after about as many rounds as the
-    graph's diameter. Lineage is cut with a reliable checkpoint every few rounds.
+    Each node is labelled with the smallest charger id of its component. Node ids carry a prefix
+    that keeps cards and chargers apart and sorts chargers first.
     """
-    edges = materialize(edges.distinct())
-    chargers = edges.select("charger").distinct().withColumn("label", F.col("charger"))
-    round_no = 0
-    while True:
-        round_no += 1
-        tags = edges.join(chargers, "charger").groupBy("tag").agg(F.min("label").alias("label"))
-        updated = edges.join(tags, "tag").groupBy("charger").agg(F.min("label").alias("label"))
-        if round_no % 3 == 0:
-            updated = materialize(updated)
-        changed = (
-            updated.alias("n")
-            .join(chargers.alias("o"), "charger")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        chargers = updated
-        if changed == 0:
-            break
-    tag_nodes = tags.select(F.lit("tag").alias("node_kind"), F.col("tag").alias("node_id"), F.col("label").alias("component"))
-    charger_nodes = chargers.select(
-        F.lit("charger").alias("node_kind"), F.col("charger").alias("node_id"), F.col("label").alias("component")
+    links = edges.select(F.concat(F.lit("0"), "charger").alias("a"), F.concat(F.lit("1"), "tag").alias("b"))
+    kind = F.when(F.col("id").startswith("0"), "charger").otherwise("tag")
+    return component_labels(links).select(
+        kind.alias("node_kind"), F.expr("substring(id, 2)").alias("node_id"), F.expr("substring(component, 2)").alias("component")
     )
-    return charger_nodes.unionByName(tag_nodes)
 
 
 def id_tag_charger_components(spark: SparkSession, tables_root: str) -> DataFrame:

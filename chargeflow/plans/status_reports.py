@@ -112,11 +112,11 @@ FROM n GROUP BY ALL
 """
 
 
-def connector_fault_episodes(spark: SparkSession, tables_root: str) -> DataFrame:
+def fault_episodes(log: DataFrame) -> DataFrame:
     """Fault episodes per connector: opened by a report with an error other than
     ``NoError`` and closed by the next ``NoError`` report (still open: no end)."""
     reports = (
-        connector_statuses(message_log(spark, tables_root))
+        connector_statuses(log)
         .where(F.col("error_code").isNotNull())
         .select(
             *CONNECTOR, "timestamp", "error_code",
@@ -145,6 +145,11 @@ def connector_fault_episodes(spark: SparkSession, tables_root: str) -> DataFrame
     )
 
 
+def connector_fault_episodes(spark: SparkSession, tables_root: str) -> DataFrame:
+    """When each connector was faulty, and with which error."""
+    return fault_episodes(message_log(spark, tables_root))
+
+
 CONNECTOR_FAULT_EPISODES_SQL = f"""
 WITH r AS (
   SELECT DISTINCT charge_point_id, connector_id, timestamp, error_code, (error_code <> 'NoError')::INT AS fault

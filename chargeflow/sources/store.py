@@ -32,16 +32,24 @@ def _new_stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def shared_work_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
+def _shared_location(found: str | None) -> str:
+    """Jobs never fall back to a machine-local folder, which executors on other hosts could not see."""
+    if not found:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+    return found.rstrip("/")
 
-    The location is the one the session names in ``spark.checkpoint.dir``; jobs never fall
-    back to a machine-local folder, which executors on other hosts could not see.
-    """
+
+def shared_work_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the location that the session names in ``spark.checkpoint.dir``."""
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return "/".join([base.rstrip("/"), "chargeflow", *parts, _new_stamp()])
+    return "/".join([_shared_location(base), "chargeflow", *parts, _new_stamp()])
+
+
+def shared_cache_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder under the same location that later runs and other sessions find again."""
+    # A session's own checkpoint folder has a new name in every session, so the setting comes first.
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return "/".join([_shared_location(base), "chargeflow", *parts])
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:

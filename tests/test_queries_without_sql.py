@@ -116,10 +116,10 @@ def test_distinct_tags_estimate(spark, root):
 
 def test_components_of_a_long_chain(spark):
     # made-up cards: card i was used at chargers i and i+1, so all nodes form one chain
-    edges = [(f"T{i:02d}", f"C{i:02d}") for i in range(12)] + [(f"T{i:02d}", f"C{i + 1:02d}") for i in range(12)]
+    edges = [(f"T{i:04d}", f"C{i:04d}") for i in range(1000)] + [(f"T{i:04d}", f"C{i + 1:04d}") for i in range(1000)]
     edges += [("LONE", "Z9"), ("LONE", "Z9")]
     df = spark.createDataFrame(edges, "tag string, charger string")
     got = {(r.node_kind, r.node_id): r.component for r in session_reports.card_charger_components(df).collect()}
-    assert got[("charger", "C12")] == "C00" and got[("tag", "T11")] == "C00"
+    assert got[("charger", "C1000")] == "C0000" and got[("tag", "T0999")] == "C0000"
     assert got[("tag", "LONE")] == "Z9" and got[("charger", "Z9")] == "Z9"
-    assert len(got) == 12 + 13 + 2
+    assert len(got) == 1000 + 1001 + 2
