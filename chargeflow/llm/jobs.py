@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chargeflow.llm import byte_bpe, decontamination, exact_dedup, language_id, ngram_join, packing, substring_dedup, token_counts, token_files, toxicity, whitening
 from chargeflow.llm.labelled import remainder
 from chargeflow.llm.texts import read_documents
-from chargeflow.sources.store import shared_work_dir
+from chargeflow.sources.store import shared_cache_dir, shared_work_dir
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,8 +43,11 @@ def benchmark_leaks(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Tokens of each document, and which documents exceed a context of 4,096 tokens."""
-    cache = shared_work_dir(spark, "token_counts")
+    """Tokens of each document, and which documents exceed a context of 4,096 tokens.
+
+    Texts that an earlier run has counted are looked up, not encoded again.
+    """
+    cache = shared_cache_dir(spark, "token_counts")
     return token_counts.count_tokens(read_documents(spark, tables_root), tokenizer_path("piece_bpe_32k.model"), cache)
 
 

@@ -7,17 +7,18 @@ documents thus compress well although each can be read without its neighbours. T
 lies beside the blocks.
 
     <folder>/dictionary   sha256, content
-    <folder>/blocks       part, block, before, doc_ids, n_tokens, sizes, dictionary_sha256, payload
+    <folder>/blocks       part, block, before, first_id, last_id, doc_ids, n_tokens, sizes, dictionary_sha256, payload
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 import zstandard
 from pyspark import TaskContext
@@ -29,7 +30,7 @@ from chargeflow.llm.chunks import ChunkEncoder, row_slices
 from chargeflow.llm.texts import id_and_text
 
 _BLOCKS = (
-    "part int, block int, before long, doc_ids array<long>, n_tokens array<long>, sizes array<long>, "
+    "part int, block int, before long, first_id long, last_id long, doc_ids array<long>, n_tokens array<long>, sizes array<long>, "
     "dictionary_sha256 string, payload binary"
 )
 _encoders: dict[str, ChunkEncoder] = {}
@@ -96,14 +97,17 @@ def write_token_files(
                 counts = counts + 1
                 raw, ends = memoryview(ids).cast("B"), 4 * np.cumsum(counts)
                 records = [compress(raw[a:b]) for a, b in zip((ends - 4 * counts).tolist(), ends.tolist())]
+                doc_ids = batch["doc_id"].slice(low, high - low)
+                span = pc.min_max(doc_ids)
                 yield pa.RecordBatch.from_pylist(
                     [{
                         "part": part, "block": block, "before": before,
-                        "doc_ids": batch["doc_id"].slice(low, high - low).to_pylist(), "n_tokens": counts.tolist(),
+                        "first_id": span["min"].as_py(), "last_id": span["max"].as_py(), "doc_ids": doc_ids.to_pylist(), "n_tokens": counts.tolist(),
                         "sizes": [len(r) for r in records], "dictionary_sha256": digest, "payload": b"".join(records),
                     }],
                     pa.schema([
-                        ("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                        ("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()),
+                        ("first_id", pa.int64()), ("last_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("n_tokens", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("dictionary_sha256", pa.string()), ("payload", pa.binary()),
                     ]),
                 )
@@ -113,9 +117,11 @@ def write_token_files(
     ordered.mapInArrow(blocks, _BLOCKS).write.parquet(f"{folder}/blocks")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids`` of every document.
 
+    With ``doc_ids``, only of those: blocks without them are skipped by their range of ids, and
+    in the others only the records of these documents are unpacked. Unknown ids have no row.
     ``ids`` are little-endian unsigned 32-bit integers. Raises an error if a block names
     another dictionary than the folder has.
     """
@@ -126,6 +132,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
 
+    asked = None if doc_ids is None else pa.array(sorted(set(doc_ids)), pa.int64())
+
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(shared.value)).decompress
         for batch in batches:
@@ -135,13 +143,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     raise ValueError(f"a block was written with dictionary {one['dictionary_sha256']}")
                 counts, sizes = one["n_tokens"].values.to_numpy(), one["sizes"].values.to_numpy()
                 payload, ends = memoryview(one["payload"].as_buffer()), np.cumsum(sizes)
+                start, found = one["first"].as_py() + np.cumsum(counts) - counts, one["doc_ids"].values
+                if asked is not None:
+                    keep = np.flatnonzero(pc.is_in(found, asked).to_numpy(zero_copy_only=False))
+                    found, start, counts, sizes, ends = found.take(pa.array(keep)), start[keep], counts[keep], sizes[keep], ends[keep]
                 ids = b"".join(decompress(payload[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist()))
-                start = one["first"].as_py() + np.cumsum(counts) - counts
                 yield pa.RecordBatch.from_arrays(
-                    [one["doc_ids"].values, pa.array(start), pa.array(counts), binary_column(np.frombuffer(ids, np.uint8), 4 * counts)],
+                    [found, pa.array(start), pa.array(counts), binary_column(np.frombuffer(ids, np.uint8), 4 * counts)],
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
 
+    if asked is not None:
+        low, high = (asked[0].as_py(), asked[-1].as_py()) if len(asked) else (1, 0)
+        blocks = blocks.where((F.col("last_id") >= low) & (F.col("first_id") <= high))
     placed = blocks.join(parts, "part").withColumn("first", F.col("base") + F.col("before"))
     placed = placed.select("first", "doc_ids", "n_tokens", "sizes", "dictionary_sha256", "payload")
     return placed.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")

@@ -62,6 +62,16 @@ def test_token_counts_use_and_fill_the_cache(spark, docs, texts):
     assert token_counts.count_tokens(docs.limit(0), path, cache).collect() == []
 
 
+def test_a_second_count_encodes_nothing(spark, docs, monkeypatch):
+    path, cache = f"{FOLDER}/piece_bpe_32k.model", shared_work_dir(spark, "test")
+    first = sorted(token_counts.count_tokens(docs, path, cache).collect())
+    stored = spark.read.parquet(cache).count()
+    # Any text that reached the tokenizer now would fail the job.
+    monkeypatch.setattr(token_counts, "row_slices", None)
+    assert sorted(token_counts.count_tokens(docs, path, cache).collect()) == first
+    assert spark.read.parquet(cache).count() == stored
+
+
 def test_token_files_give_back_all_ids(spark, docs, texts):
     path, folder = f"{FOLDER}/byte_bpe_50k.json", shared_work_dir(spark, "test")
     own = tokenizers.Tokenizer.from_file(path)
@@ -73,6 +83,10 @@ def test_token_files_give_back_all_ids(spark, docs, texts):
         assert bytes(row.ids) == struct.pack(f"<{len(ids)}I", *ids)
         start += len(ids)
     assert i == len(texts) - 1
+    everything = {r.doc_id: r for r in token_files.read_token_files(spark, folder).collect()}
+    some = token_files.read_token_files(spark, folder, [5, 300, 5, 10**9]).collect()
+    assert sorted(some) == [everything[5], everything[300]]
+    assert token_files.read_token_files(spark, folder, []).collect() == []
     empty = shared_work_dir(spark, "test")
     token_files.write_token_files(docs.limit(0), path, empty, end_id=2)
     assert token_files.read_token_files(spark, empty).collect() == []
