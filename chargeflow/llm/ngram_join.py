@@ -9,10 +9,14 @@ overlap of every two documents. Bounds that follow from the set sizes keep most
    compared across the corpus.
 2. Whichever ``p(m) - 1`` of these are the most common, a shared one remains without them. A
    document whose remaining ones occur nowhere else has no partner and is done.
-3. Documents that share one of the rarest n-grams fall into clusters. Each cluster's matrix is
-   multiplied in blocks; pairs whose overlap misses the bound of their sizes are dropped.
-   Blocks whose documents are already connected are skipped, so a cluster of thousands of
-   near copies costs about as much as comparing each with one other.
+3. Two documents that share one of the rarest n-grams may still be unrelated. Each set has 512
+   marks, one for each remainder of its n-grams' hashes, that tell whether it has an odd number
+   of them. Every mark in which two sets differ stands for an n-gram that only one of them has,
+   so too many differences, or sizes too far apart, rule a pair out.
+4. The pairs left form clusters. Each cluster's matrix is multiplied in blocks; pairs whose
+   overlap misses the bound of their sizes are dropped. Blocks whose documents are already
+   connected are skipped, so a cluster of thousands of near copies costs about as much as
+   comparing each with one other.
 """
 
 from __future__ import annotations
@@ -30,8 +34,11 @@ from chargeflow.operators.materialize import materialize
 BLOCK = 256
 #: N-grams that one task compares at a time (8 bytes each).
 BIN_GRAMS = 2_000_000
+MARKS = 512
+#: Holders of an n-gram whose marks are compared. Those of a more common one form a cluster unseen.
+COMPARED_HOLDERS = 256
 
-_SETS = "doc_id long, n_shingles long, set_hash long, rare array<long>, shingles binary"
+_SETS = "doc_id long, n_shingles long, set_hash long, rare array<long>, common array<long>, marks binary, shingles binary"
 
 
 class _Sets:
@@ -71,11 +78,26 @@ class _Sets:
         """In how many of the shelf's documents each probed n-gram is."""
         return np.bincount(self.place, minlength=len(self.keys)).astype(np.int64)
 
+    def marks(self, at: int) -> bytes:
+        """For each remainder of the n-grams' hashes, whether document ``at`` has an odd number of them."""
+        own = mixed(self.grams[self.first[at] : self.first[at + 1]]) % np.uint64(MARKS)
+        return np.packbits(np.bincount(own.astype(np.int64), minlength=MARKS) & 1).tobytes()
+
+
+def _frequency_class(documents: np.ndarray | int) -> np.ndarray:
+    """1 is one document, then about 8 classes per doubling."""
+    return np.minimum(1 + np.ceil(8 * np.log2(documents)), 255)
+
 
 def _frequency(group: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Documents that probe each n-gram, as a class: 1 is one document, then about 8 classes per doubling."""
-    total = np.bincount(group, counts, len(sizes))
-    return np.minimum(1 + np.ceil(8 * np.log2(total)), 255)[group]
+    """Documents that probe each n-gram, as a class."""
+    return _frequency_class(np.bincount(group, counts, len(sizes)))[group]
+
+
+def _lists(values: np.ndarray, row: np.ndarray, n_rows: int) -> pa.Array:
+    """``values`` as one list for each row; ``row`` ascends."""
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=n_rows))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -110,14 +132,17 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         filled = np.flatnonzero(sets.sizes)
         digest = np.zeros(len(table), np.uint64)
         digest[filled] = np.add.reduceat(mixed(sets.grams), sets.first[filled]) if len(filled) else 0
-        offsets = pa.array(np.concatenate([[0], np.cumsum(n_rare)]), pa.int32())
+        wide = rare & (common > _frequency_class(COMPARED_HOLDERS))
+        narrow = rare & ~wide
         shingles = [sets.grams[a:b].tobytes() if n else None for a, b, n in zip(sets.first[:-1], sets.first[1:], n_rare)]
         return pa.table(
             {
                 "doc_id": sets.table["doc_id"],
                 "n_shingles": pa.array(sets.sizes, pa.int64()),
                 "set_hash": pa.array(digest.view(np.int64)),
-                "rare": pa.ListArray.from_arrays(offsets, pa.array(grams[rare].view(np.int64))),
+                "rare": _lists(grams[narrow], row[narrow], len(table)),
+                "common": _lists(grams[wide], row[wide], len(table)),
+                "marks": pa.array([sets.marks(k) if n else None for k, n in enumerate(n_rare)], pa.binary()),
                 "shingles": pa.array(shingles, pa.binary()),
             }
         )
@@ -128,10 +153,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     equal = materialize(open_sets.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_id")))
     single = open_sets.join(equal.select(F.col("first_id").alias("doc_id"), "set_hash", "n_shingles"), ["doc_id", "set_hash", "n_shingles"], "left_semi")
 
-    holders = single.select("doc_id", F.explode("rare").alias("gram"))
-    leaders = holders.groupBy("gram").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    shared = holders.join(leaders, "gram").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    clusters = component_labels(shared).withColumnRenamed("id", "doc_id").withColumnRenamed("component", "cluster")
+    clusters = component_labels(_candidates(single, n_ranges, percent)).withColumnRenamed("id", "doc_id").withColumnRenamed("component", "cluster")
     links = _links(single.join(clusters, "doc_id").select("cluster", "doc_id", "shingles"), percent)
 
     same = open_sets.join(equal, ["set_hash", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).where("a <> b")
@@ -140,6 +162,40 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _candidates(sets: DataFrame, n_bins: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all pairs of sets that may be similar (not every such pair)."""
+    holders = sets.select("doc_id", F.explode("common").alias("gram"))
+    leaders = holders.groupBy("gram").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
+    shared = holders.join(leaders, "gram").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("gram", "ascending"), ("doc_id", "ascending")])
+        grams, ids, sizes = (table[c].to_numpy() for c in ("gram", "doc_id", "n_shingles"))
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        first = np.searchsorted(grams, grams, "left")
+        rank, label = np.arange(len(ids)) - first, np.arange(len(ids))
+        found, open_rows = [np.zeros((0, 2), np.int64)], np.flatnonzero(rank)
+        # The first holder of each n-gram meets all later ones, then the second does, and so on.
+        # Equal labels mean that links found before connect the two.
+        for turn in range(int(rank.max(initial=0))):
+            open_rows = open_rows[rank[open_rows] > turn]
+            right = open_rows[label[open_rows] != label[first[open_rows] + turn]]
+            left = first[right] + turn
+            near = percent * np.maximum(sizes[left], sizes[right]) <= 100 * np.minimum(sizes[left], sizes[right])
+            left, right = left[near], right[near]
+            differ = np.bitwise_count(marks[left] ^ marks[right]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (sizes[left] + sizes[right])
+            left, right = left[near], right[near]
+            label[right] = label[left]
+            found.append(np.stack([ids[left], ids[right]], axis=1))
+        links = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    rare = sets.select("doc_id", "n_shingles", "marks", F.explode("rare").alias("gram"))
+    rare = rare.withColumn("bin", F.pmod(F.xxhash64("gram"), F.lit(n_bins)))
+    return shared.unionByName(rare.groupBy("bin").applyInArrow(compare, "a long, b long")).distinct()
+
+
 def _links(members: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets of a cluster (not every similar pair).
 

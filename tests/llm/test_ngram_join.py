@@ -58,6 +58,22 @@ def test_same_as_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BIN_GRAMS", 700)
     monkeypatch.setattr(ngram_join, "BLOCK", 5)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()} == expected
+    # So do n-grams too common to compare their holders' marks.
+    monkeypatch.setattr(ngram_join, "COMPARED_HOLDERS", 3)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()} == expected
+
+
+def test_unrelated_texts_with_common_phrases_are_no_candidates(spark, monkeypatch):
+    rng = random.Random(5)
+    phrases = [" ".join(f"p{rng.randrange(10**6)}" for _ in range(5)) for _ in range(400)]
+    texts = [" ".join(rng.choice([rng.choice(phrases), f"w{rng.randrange(10**6)}"]) for _ in range(60)) for _ in range(600)]
+    rows = list(enumerate(texts)) + [(1000, texts[0] + " end")]
+    found = []
+    candidates = ngram_join._candidates
+    monkeypatch.setattr(ngram_join, "_candidates", lambda *given: found.append(candidates(*given)) or found[0])
+    groups = {r.doc_id: r.component_id for r in ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i for i, group in groups.items() if i != group} == {1000} and groups[1000] == 0
+    assert sorted(map(tuple, found[0].collect())) == [(0, 1000)]
 
 
 def test_null_and_repeated_ids_and_an_empty_table(spark):
