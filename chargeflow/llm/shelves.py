@@ -6,7 +6,8 @@ hashes as a few sorted arrays, one for each range of hashes; whoever gathers a r
 with one array per shelf. A hash that every document has is sent once per shelf, so no task
 gathers the rows of one key.
 
-A document's shelf depends on its ``doc_id`` alone: a task that runs again sees the same shelf.
+A document's shelf depends on its ``doc_id`` alone, or on its text if that is null: a task that
+runs again sees the same shelf, and rows without an id don't pile up in one.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def shelve(docs: DataFrame) -> tuple[DataFrame, int]:
     """``docs`` with a ``shelf`` column, only ``doc_id`` and ``text`` besides; and the number of hash ranges."""
     rows = id_and_text(docs)
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shelf = F.pmod(F.xxhash64("doc_id"), F.lit(total // SHELF_BYTES + 1)).cast("int")
+    shelf = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(total // SHELF_BYTES + 1)).cast("int")
     return rows.withColumn("shelf", shelf), int(total // RANGE_BYTES + 1)
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+from chargeflow.llm import shelves
 from chargeflow.llm.substring_dedup import COVER, PERIOD, remove_repeated_passages
 
 
@@ -53,3 +54,15 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     found = sorted((r.doc_id or 99, r.n_removed) for r in remove_repeated_passages(docs).collect())
     assert found == [(3, 0), (3, 0), (9, 20), (99, 20)]
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_rows_without_an_id_are_judged_alike_on_any_shelf(spark, monkeypatch):
+    passage = " ".join(f"w{k}" for k in range(20))
+    rows = [(None, f"{passage} end{k}") for k in range(6)] + [(4, f"start {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    results = []
+    for size in (1 << 20, 60):
+        monkeypatch.setattr(shelves, "SHELF_BYTES", size)
+        results.append(sorted((r.n_removed, r.kept_text) for r in remove_repeated_passages(docs).collect()))
+    assert results[0] == results[1]
+    assert [n for n, _ in results[0]] == [0] + [20] * 6
