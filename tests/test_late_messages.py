@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from chargeflow.sources.store import shared_work_dir
 from chargeflow.sources.tables import LOG_COLUMNS
+from chargeflow.streaming import dedup
 from chargeflow.streaming.dedup import stream_dedup
 from chargeflow.streaming.site_power import site_power_table, stream_site_power
 
@@ -52,3 +55,35 @@ def test_a_charger_clock_that_runs_ahead_loses_no_samples(spark):
     stream_site_power(spark, _arrive(spark, root, batches), registry, f"{root}/windows", f"{root}/checkpoint", files_per_batch=1)
     got = sorted(tuple(r) for r in site_power_table(spark, f"{root}/windows").collect())
     assert got == [(7, dt.datetime(2026, 3, 2, 12), 3, 3000.0), (7, dt.datetime(2026, 3, 3, 12), 1, 7000.0)]
+
+
+def test_copies_are_told_apart_by_nulls_and_by_24_hours_since_the_latest_copy(spark):
+    root = shared_work_dir(spark, "test_copies")
+    row = lambda charger, action, written: ("m", "2", charger, action, written, "{}")
+    batches = [
+        [row("x", None, "2026-03-02T00:00:00Z"), row(None, "x", "2026-03-02T00:00:00Z")],
+        [row("x", None, "2026-03-02T23:00:00Z"), row("x", None, "2026-03-03T22:00:00Z")],
+        [row("x", None, "2026-03-04T22:00:01Z"), row(None, "x", "2026-03-04T22:00:01Z")],
+    ]
+    stream_dedup(spark, _arrive(spark, root, batches), f"{root}/log", f"{root}/checkpoint", files_per_batch=1)
+    kept = sorted((r.charge_point_id or "", r.write_timestamp) for r in spark.read.parquet(f"{root}/log").collect())
+    assert kept == [(c, t) for c in ("", "x") for t in ("2026-03-02T00:00:00Z", "2026-03-04T22:00:01Z")]
+
+
+def test_messages_are_looked_up_many_at_a_time():
+    rows = pd.DataFrame({c: [f"{c}{i}" for i in range(1000)] for c in LOG_COLUMNS})
+    rows = rows.assign(_hash=range(1000), _hash2=0, _us=range(1000))
+
+    class Shelf:
+        """Stands for the state that Spark keeps."""
+
+        exists, hasTimedOut = False, False
+        getCurrentWatermarkMs = staticmethod(lambda: 0)
+        setTimeoutTimestamp = staticmethod(lambda ms: None)
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = Shelf()
+    assert [len(kept) for kept in dedup._keep_first_arrivals((0,), iter([rows]), state)] == [1000]
+    assert list(dedup._keep_first_arrivals((0,), iter([rows]), state)) == []
