@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from chargeflow.functions.json_text import is_json_object, json_object
 from chargeflow.functions.time import parse_instant
 from chargeflow.operators.kinds import KNOWN_ACTIONS, SILVER_KINDS
+from chargeflow.operators.materialize import shuffles_grow_with
 from chargeflow.operators.sequences import with_previous
 from chargeflow.plans.common import message_log
 from chargeflow.plans import expected_sql
@@ -63,7 +64,9 @@ def dedup_messages(log: DataFrame) -> DataFrame:
 def dedup_log(spark: SparkSession, tables_root: str) -> DataFrame:
     """Store the deduplicated message log and return it."""
     out = f"{shared_work_dir(spark, 'dedup_log')}/log"
-    write_table(dedup_messages(message_log(spark, tables_root)), out)
+    log = message_log(spark, tables_root)
+    with shuffles_grow_with(log):
+        write_table(dedup_messages(log), out)
     return read_table(spark, out)
 
 
