@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from chargeflow.functions.json_text import is_json_object, json_object
 from chargeflow.functions.time import parse_instant
 from chargeflow.operators.kinds import KNOWN_ACTIONS, SILVER_KINDS
-from chargeflow.operators.materialize import shuffles_grow_with
+from chargeflow.operators.materialize import materialize, shuffles_grow_with
 from chargeflow.operators.sequences import with_previous
 from chargeflow.plans.common import message_log
 from chargeflow.plans import expected_sql
@@ -37,12 +37,10 @@ FROM cp_messages GROUP BY action, message_type
 
 def duplicate_messages(spark: SparkSession, tables_root: str) -> DataFrame:
     """Log rows stored more than once, identical in all six columns, with their copy count."""
-    return (
-        message_log(spark, tables_root)
-        .groupBy(*LOG_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    log = message_log(spark, tables_root)
+    copies = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    with shuffles_grow_with(log):
+        return materialize(copies)
 
 
 DUPLICATE_MESSAGES_SQL = """
