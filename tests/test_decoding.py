@@ -147,3 +147,10 @@ def test_text_after_an_object_makes_a_body_invalid(spark):
     bodies = ['{"a": 5}', ' {"a": 5} ', '{"a": 5},null]', '{"a": 5},null],{}', '{"a": 5}]', '{"a": 5},{}', '{"a": 5} x', "[]", "", None]
     found = spark.createDataFrame([(b,) for b in bodies], "body string").select(json_object(F.col("body"), "a int").getField("a"), is_json_object(F.col("body"))).collect()
     assert [tuple(r) for r in found] == [(5, True)] * 2 + [(None, False)] * 8
+
+
+def test_a_reading_time_is_parsed_before_its_samples_are_unnested(spark):
+    log = spark.createDataFrame([], ", ".join(f"{c} string" for c in LOG_COLUMNS))
+    above_samples, *below = decode.meter_samples(log)._jdf.queryExecution().analyzed().toString().split("Generate")
+    assert "HH:mm:ss" not in above_samples
+    assert any("HH:mm:ss" in part for part in below)
