@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ def stream_silver_tables(
     """Append each arriving batch to the four silver tables under ``silver_root``.
 
     One file-sink query per table: the sink's commit log makes every batch land exactly
-    once, and the checkpoint lets a restarted job resume after the last committed batch.
+    once, and the checkpoint lets a restarted job resume after the last committed batch. The
+    queries run side by side, so that one's bookkeeping does not leave the cluster idle.
     """
-    for name, decoder in DECODERS.items():
-        stream = decoder(log_stream(spark, log_location, files_per_batch))
+
+    def run(name: str) -> None:
+        stream = DECODERS[name](log_stream(spark, log_location, files_per_batch))
         writer = (
             stream.writeStream.format("parquet")
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
@@ -32,6 +36,9 @@ def stream_silver_tables(
         )
         run_to_end(writer, max_batches)
 
+    with ThreadPoolExecutor(max_workers=len(DECODERS)) as pool:
+        list(pool.map(run, DECODERS))
+
 
 def stored_row_counts(spark: SparkSession, silver_root: str) -> DataFrame:
     """Rows in each stored silver table (only committed files are read)."""
