@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.operators import decode
 from chargeflow.streaming.source import log_stream, run_to_end
-from chargeflow.streaming.upserts import current_rows, write_batch_updates
+from chargeflow.streaming.upserts import stored_batches, write_batch_updates
 
 KEYS = ["charge_point_id", "connector_id"]
 SCHEMA = "charge_point_id string, connector_id int, status string, status_time timestamp"
@@ -21,25 +21,35 @@ def stream_connector_state(
     files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> None:
-    """Upsert each connector's latest report (by event time) as reports arrive.
+    """Upsert the latest report (by event time) of every connector as reports arrive.
 
-    A report arriving late with an older time never replaces a newer one: the streaming
-    aggregation keeps, per connector, the report with the largest event time seen so far
-    (the largest status text among reports at that time).
+    Each batch stores the latest report of the connectors it brings; :func:`connector_state_table`
+    takes the latest of those. A report arriving late with an older time therefore never replaces
+    a newer one, and no state is held between batches but the stored reports.
     """
-    reports = decode.status_reports(log_stream(spark, log_location, files_per_batch)).where(
-        F.col("connector_id").isNotNull() & F.col("status").isNotNull() & F.col("timestamp").isNotNull()
-    )
-    latest = reports.groupBy(*KEYS).agg(
-        F.max(F.struct(F.col("timestamp").alias("status_time"), "status")).alias("_r")
-    ).select(*KEYS, "_r.status", "_r.status_time")
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch_updates(output_dir))
-    )
-    run_to_end(writer, max_batches)
+    reports = decode.status_reports(log_stream(spark, log_location, files_per_batch))
+    reports = reports.select(*KEYS, "status", F.col("timestamp").alias("status_time"))
+    store = write_batch_updates(output_dir)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store(_latest(batch), batch_id)
+
+    run_to_end(reports.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert), max_batches)
+
+
+def _latest(reports: DataFrame) -> DataFrame:
+    """Each connector's report with the largest event time; the largest status text among reports at that time.
+
+    Incomplete reports are passed over while grouping: a filter before it would decode each body once more for
+    every field that it tests.
+    """
+    complete = F.col("status").isNotNull() & F.col("status_time").isNotNull()
+    latest = F.max(F.when(complete, F.struct("status_time", "status"))).alias("_r")
+    found = reports.groupBy(*KEYS).agg(latest).where(F.col("_r").isNotNull() & F.col("connector_id").isNotNull())
+    return found.select(*KEYS, "_r.status", "_r.status_time")
 
 
 def connector_state_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    return current_rows(spark, output_dir, KEYS, SCHEMA)
+    """The latest report of every connector, over all batches so far."""
+    stored = stored_batches(spark, output_dir)
+    return spark.createDataFrame([], SCHEMA) if stored is None else _latest(stored)

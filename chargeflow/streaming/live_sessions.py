@@ -1,10 +1,10 @@
 """The charging sessions in progress, kept from the live log for control rooms and driver apps.
 
 A session's facts come in any order, in several kinds of message: its start request names the
-start time, the response to it the transaction, samples the power and energy, a stop its end. One
-streaming aggregation sums them up by charger, message and transaction. Each micro-batch
-stores only the sums that it changed. Every sum is a minimum or a maximum, so repeated and late
-messages change nothing, and the fact that a session has stopped is never forgotten.
+start time, the response to it the transaction, samples the power and energy, a stop its end. Each
+micro-batch stores its facts summed up by charger, message and transaction, and a reader sums up
+those of all batches. Every sum is a minimum or a maximum, so repeated and late messages change
+nothing, and the fact that a session has stopped is never forgotten.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chargeflow.operators import decode
 from chargeflow.plans.expected_sql import METER_SAMPLES, START_REQUESTS, START_RESPONSES, STOP_REQUESTS
 from chargeflow.streaming.source import log_stream, run_to_end
-from chargeflow.streaming.upserts import current_rows, write_batch_updates
+from chargeflow.streaming.upserts import stored_batches, write_batch_updates
 
 SESSION = ["charge_point_id", "transaction_id"]
 # A start request has no transaction id; a stop or sample has no message id here.
@@ -47,7 +47,7 @@ def _facts(rows: DataFrame, by_message: bool, **known: Column) -> DataFrame:
 
 
 def session_facts(log: DataFrame) -> DataFrame:
-    """What the log says about sessions, summed up by ``KEYS``."""
+    """What each message of the log says about sessions."""
     value, time = F.col("value"), F.col("timestamp")
     readings = decode.meter_samples(log).where(
         F.col("transaction_id").isNotNull()
@@ -60,12 +60,16 @@ def session_facts(log: DataFrame) -> DataFrame:
     register = F.when(F.col("measurand") == decode.ENERGY_REGISTER, value)
     accepted = decode.start_responses(log).where((F.col("id_tag_info_status") == "Accepted") & F.col("transaction_id").isNotNull())
     stops = decode.stop_requests(log).where(F.col("transaction_id").isNotNull())
-    facts = (
+    return (
         _facts(decode.start_requests(log), True, start_timestamp=time)
         .unionByName(_facts(accepted, True, accepted=F.lit(True)))
         .unionByName(_facts(stops, False, stopped=F.lit(True)))
         .unionByName(_facts(readings, False, last_reading=time, power=power, highest_register=register, lowest_register=register))
     )
+
+
+def _summed_up(facts: DataFrame) -> DataFrame:
+    """The facts by ``KEYS``."""
     lowest = {"start_timestamp", "lowest_register"}
     return facts.groupBy(*KEYS).agg(*[(F.min if c in lowest else F.max)(c).alias(c) for c in FACTS])
 
@@ -79,13 +83,13 @@ def stream_live_sessions(
     max_batches: int | None = None,
 ) -> None:
     """Update the facts stored under ``output_dir`` as messages arrive; :func:`live_sessions` lists the sessions."""
-    writer = (
-        session_facts(log_stream(spark, log_location, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch_updates(output_dir))
-    )
-    run_to_end(writer, max_batches)
+    store = write_batch_updates(output_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store(_summed_up(batch), batch_id)
+
+    facts = session_facts(log_stream(spark, log_location, files_per_batch))
+    run_to_end(facts.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add), max_batches)
 
 
 def live_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -94,7 +98,8 @@ def live_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     ``start_timestamp`` is NULL until the start request is there. ``power`` is the latest value in the
     unit that the charger uses, ``energy_kwh`` the growth of its energy register.
     """
-    facts = current_rows(spark, output_dir, KEYS, SCHEMA)
+    stored = stored_batches(spark, output_dir)
+    facts = spark.createDataFrame([], SCHEMA) if stored is None else _summed_up(stored)
     accepted = facts.where("accepted").select(*KEYS)
     requests = facts.where("transaction_id IS NULL").select("charge_point_id", "message_id", "start_timestamp")
     started = accepted.join(requests, ["charge_point_id", "message_id"], "left").groupBy(*SESSION).agg(F.min("start_timestamp").alias("start_timestamp"))

@@ -1,15 +1,13 @@
-"""Keyed tables kept current from a streaming aggregation in update mode.
+"""Keyed tables kept current from a stream.
 
-Every micro-batch writes the rows it changed as a table of its own, named by batch id and
+Every micro-batch writes its summary per key as a table of its own, named by batch id and
 written through the versioned store, so replaying a batch after a restart rewrites the same
-rows instead of adding them twice. The current table is, per key, the row from the newest
-batch; nothing is ever deleted.
+rows instead of adding them twice. The current table sums up, per key, the rows of all
+batches; nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from chargeflow.sources.store import committed_children, current_version_dir, wr
 
 
 def write_batch_updates(updates_dir: str):
-    """A ``foreachBatch`` function storing each batch's changed rows under ``updates_dir``."""
+    """A function of a batch's summary and its id that stores it under ``updates_dir``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.withColumn("_batch", F.lit(batch_id).cast("long")), f"{updates_dir}/{batch_id:012d}")
@@ -29,13 +27,3 @@ def stored_batches(spark: SparkSession, updates_dir: str) -> DataFrame | None:
     """The rows of all batches stored so far; None before the first."""
     batches = committed_children(spark, updates_dir)
     return spark.read.parquet(*[current_version_dir(spark, f"{updates_dir}/{b}") for b in batches]) if batches else None
-
-
-def current_rows(spark: SparkSession, updates_dir: str, keys: Sequence[str], schema) -> DataFrame:
-    """The newest stored row of every key."""
-    updates = stored_batches(spark, updates_dir)
-    if updates is None:
-        return spark.createDataFrame([], schema)
-    values = [c for c in updates.columns if c not in keys and c != "_batch"]
-    latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_row")
-    return updates.groupBy(*keys).agg(latest).select(*keys, "_row.*")
