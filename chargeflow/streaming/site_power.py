@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.operators import decode
+from chargeflow.operators.materialize import materialize
 from chargeflow.plans.common import with_site
 from chargeflow.streaming.source import log_stream, run_to_end
 from chargeflow.streaming.upserts import stored_batches, write_batch_updates
@@ -27,8 +28,8 @@ def stream_site_power(
 
     Windows are UTC five-minute intervals of the reading time. Each batch stores what it adds to
     its windows, so no state is held between batches, and neither a late sample nor a charger
-    whose clock runs ahead makes another sample go missing. The registry is a fixed table
-    joined to each batch.
+    whose clock runs ahead makes another sample go missing. The registry is a fixed table,
+    computed once and joined to each batch.
     """
     samples = decode.total_power_samples(decode.meter_samples(log_stream(spark, log_location, files_per_batch)))
     usable = samples.where(F.col("timestamp").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
@@ -39,7 +40,7 @@ def stream_site_power(
         sums = windows.agg(F.count(F.lit(1)).alias("samples"), F.sum("value").alias("total_w"))
         store(sums.select("site_id", F.col("w.start").alias("window_start"), "samples", "total_w"), batch_id)
 
-    writer = with_site(usable, current_registry).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
+    writer = with_site(usable, materialize(current_registry)).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
     run_to_end(writer, max_batches)
 
 

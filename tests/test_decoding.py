@@ -154,3 +154,9 @@ def test_a_reading_time_is_parsed_before_its_samples_are_unnested(spark):
     above_samples, *below = decode.meter_samples(log)._jdf.queryExecution().analyzed().toString().split("Generate")
     assert "HH:mm:ss" not in above_samples
     assert any("HH:mm:ss" in part for part in below)
+
+
+def test_a_body_is_parsed_once(spark):
+    log = spark.createDataFrame([], ", ".join(f"{c} string" for c in ("message_id", "message_type", "charge_point_id", "action", "write_timestamp", "body")))
+    plan = decode.meter_samples(log)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("from_json(") == 1

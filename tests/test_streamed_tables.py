@@ -6,7 +6,7 @@ import json
 import os
 
 from chargeflow.sources.tables import LOG_COLUMNS
-from chargeflow.streaming import connector_state
+from chargeflow.streaming import connector_state, site_power
 
 
 def _arrive(spark, folder, batches):
@@ -30,3 +30,21 @@ def test_late_reports_replace_nothing_and_no_state_is_held(spark, tmp_path):
     found = connector_state.connector_state_table(spark, state).collect()
     assert {(r.connector_id, r.status, r.status_time.hour) for r in found} == {(1, "Charging", 10), (2, "Available", 7)}
     assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_the_registry_is_computed_once_for_all_batches(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def site(rows):
+        for frame in rows:
+            computed.add(len(frame))
+            yield frame
+
+    registry = spark.createDataFrame([("cp1", 7)], "charge_point_id string, site_id long").coalesce(1)
+    registry = registry.mapInPandas(site, registry.schema)
+    reading = {"timestamp": "2026-03-01T10:05:00Z", "sampled_value": [{"measurand": "Power.Active.Import", "value": "7.5"}]}
+    body = json.dumps({"transaction_id": 1, "connector_id": 1, "meter_value": [reading]})
+    log = _arrive(spark, f"{tmp_path}/log", [[("m", "2", "cp1", "MeterValues", "2026-03-01T10:05:01Z", body)]] * 3)
+    site_power.stream_site_power(spark, log, registry, f"{tmp_path}/windows", f"{tmp_path}/checkpoint", files_per_batch=1)
+    assert [(r.site_id, r.samples, r.mean_w) for r in site_power.site_power_table(spark, f"{tmp_path}/windows").collect()] == [(7, 3, 7.5)]
+    assert computed.value == 1
