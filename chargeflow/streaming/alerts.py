@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import json
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chargeflow.functions.time import parse_instant
-from chargeflow.streaming.source import log_stream, run_to_end
+from chargeflow.streaming.source import log_stream, run_to_end, state_partitions
 
 # The per-key state functions below run in Python workers; shipping them by value means the
 # workers need pandas and pyspark, not this package, on their path.
@@ -23,25 +25,40 @@ GAP_US = 12 * 3600 * 1_000_000
 ALERT_SCHEMA = "charge_point_id string, gap_start timestamp, gap_end timestamp, gap_hours double"
 
 
+#: Chargers are handled many at a time: a call for each one would cost more than its work.
+SHELVES = 192
+#: The state is small, and every partition of it writes a file each batch.
+STATE_PARTITIONS = 24
+
+
 def _gaps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare each new distinct request time with the charger's previous one (the state)."""
-    times = sorted(set(pd.concat(list(batches), ignore_index=True)["_us"].tolist()))
-    last = state.get[0] if state.exists else None
-    alerts = []
-    for us in times:
-        if last is not None and us > last and us - last > GAP_US:
-            alerts.append((key[0], last, us))
-        if last is None or us > last:
-            last = us
-    state.update((int(last),))
-    if alerts:
-        frame = pd.DataFrame(alerts, columns=["charge_point_id", "s", "e"])
+    """Compare each new request time with the same charger's previous one, for all chargers of a shelf.
+
+    The state is a JSON object: each charger's last request time in epoch microseconds.
+    """
+    last = json.loads(state.get[0]) if state.exists else {}
+    requests = pd.concat(list(batches), ignore_index=True)
+    charger, names = pd.factorize(requests["charge_point_id"])
+    times = requests["_us"].to_numpy(dtype=np.int64)
+    known = np.array([name in last for name in names], dtype=bool)
+    previous = np.array([last.get(name, 0) for name in names], dtype=np.int64)
+    new = ~known[charger] | (times > previous[charger])
+    charger = np.concatenate([charger[new], np.flatnonzero(known)])
+    times = np.concatenate([times[new], previous[known]])
+    order = np.lexsort((times, charger))
+    charger, times = charger[order], times[order]
+    same = charger[1:] == charger[:-1]
+    newest = np.append(~same, True)
+    last.update(zip(names[charger[newest]], times[newest].tolist()))
+    state.update((json.dumps(last),))
+    end = np.flatnonzero(same & (np.diff(times) > GAP_US)) + 1
+    if len(end):
         yield pd.DataFrame(
             {
-                "charge_point_id": frame["charge_point_id"],
-                "gap_start": pd.to_datetime(frame["s"], unit="us", utc=True),
-                "gap_end": pd.to_datetime(frame["e"], unit="us", utc=True),
-                "gap_hours": (frame["e"] - frame["s"]) / 3_600_000_000,
+                "charge_point_id": names[charger[end]],
+                "gap_start": pd.to_datetime(times[end - 1], unit="us", utc=True),
+                "gap_end": pd.to_datetime(times[end], unit="us", utc=True),
+                "gap_hours": (times[end] - times[end - 1]) / 3_600_000_000,
             }
         )
 
@@ -64,12 +81,12 @@ def stream_offline_alerts(
         .where((F.col("message_type") == "2") & F.col("charge_point_id").isNotNull())
         .withColumn("_us", F.unix_micros(parse_instant(F.col("write_timestamp"))))
         .where(F.col("_us").isNotNull())
-        .select("charge_point_id", "_us")
+        .select("charge_point_id", "_us", F.pmod(F.xxhash64("charge_point_id"), F.lit(SHELVES)).alias("_shelf"))
     )
-    alerts = requests.groupBy("charge_point_id").applyInPandasWithState(
+    alerts = requests.groupBy("_shelf").applyInPandasWithState(
         _gaps,
         outputStructType=ALERT_SCHEMA,
-        stateStructType="last_us long",
+        stateStructType="last_us string",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
@@ -79,4 +96,5 @@ def stream_offline_alerts(
         .option("path", output_dir)
         .outputMode("append")
     )
-    run_to_end(writer, max_batches)
+    with state_partitions(spark, STATE_PARTITIONS):
+        run_to_end(writer, max_batches)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,6 +25,18 @@ def log_stream(spark: SparkSession, location: str, files_per_batch: int | None =
     return reader.parquet(location)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams started inside deal their state over at most so many partitions; a resumed stream keeps its number."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_to_end(writer, max_batches: int | None = None):
     """Run a configured ``DataStreamWriter`` over everything available, then stop.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 
+import pandas as pd
+
 from chargeflow.sources.tables import LOG_COLUMNS
-from chargeflow.streaming import connector_state, site_power
+from chargeflow.streaming import alerts, connector_state, site_power
 
 
 def _arrive(spark, folder, batches):
@@ -32,6 +34,22 @@ def test_late_reports_replace_nothing_and_no_state_is_held(spark, tmp_path):
     assert not os.path.exists(f"{checkpoint}/state")
 
 
+def test_gaps_of_many_chargers_are_found_in_one_call():
+    class Shelf:
+        """Stands for the state that Spark keeps."""
+
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    hour, state = 3_600_000_000, Shelf()
+    first = pd.DataFrame({"charge_point_id": ["a", "b", "a", "a"], "_us": [hour, hour, 20 * hour, 20 * hour]})
+    then = pd.DataFrame({"charge_point_id": ["c", "b", "a", "a"], "_us": [5 * hour, 14 * hour, 2 * hour, 32 * hour]})
+    found = [[(r.charge_point_id, r.gap_hours) for f in alerts._gaps((0,), iter([rows]), state) for r in f.itertuples()] for rows in (first, then)]
+    assert found == [[("a", 19.0)], [("b", 13.0)]]
+
+
 def test_the_registry_is_computed_once_for_all_batches(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
 
