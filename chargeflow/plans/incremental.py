@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from chargeflow.operators import decode, sessions
 from chargeflow.operators.kinds import METER_REQUEST, START_REQUEST, START_RESPONSE, STOP_REQUEST
 from chargeflow.plans.silver import DECODERS
 from chargeflow.sources.export_csv import BRONZE_SCHEMA, LINE_OPTIONS, number_lines, parse_export_lines
-from chargeflow.sources.store import child_dirs, current_version_dir, is_committed, read_table, write_table
+from chargeflow.sources.store import child_dirs, committed_children, current_version_dir, is_committed, read_table, write_table
 from chargeflow.streaming.source import MAX_FILE_AGE, run_to_end
 from chargeflow.streaming.upserts import stored_batches
 
@@ -46,6 +48,22 @@ def _silver_upto(spark: SparkSession, silver_root: str, table: str, upto: str) -
     return spark.read.parquet(*dirs)
 
 
+def _power_upto(spark: SparkSession, root: str, batch_name: str) -> DataFrame:
+    """Times and values of the total-power samples of all batches up to ``batch_name``.
+
+    They are a small part of the stored samples and all that parking time needs, so each batch keeps
+    them in a table of their own; later batches read those and not all samples again.
+    """
+    samples, power = f"{root}/silver/{METER_REQUEST.table}", f"{root}/power"
+    names = [n for n in child_dirs(spark, samples) if n <= batch_name and is_committed(spark, f"{samples}/{n}")]
+    stored = set(committed_children(spark, power)) - {batch_name}
+    for name in names:
+        if name not in stored:
+            total = decode.total_power_samples(read_table(spark, f"{samples}/{name}"))
+            write_table(total.select("transaction_id", "timestamp", "value"), f"{power}/{name}")
+    return spark.read.parquet(*[current_version_dir(spark, f"{power}/{n}") for n in names])
+
+
 def merge_log_batch(spark: SparkSession, batch: DataFrame, batch_name: str, root: str) -> DataFrame:
     """Merge one batch of log rows into the stored session table under ``root``.
 
@@ -57,9 +75,11 @@ def merge_log_batch(spark: SparkSession, batch: DataFrame, batch_name: str, root
     so it changes nothing. Returns the current session table.
     """
     silver_root = f"{root}/silver"
-    for name, decoder in DECODERS.items():
-        write_table(decoder(batch), f"{silver_root}/{name}/{batch_name}")
-    silver = {name: _silver_upto(spark, silver_root, name, batch_name) for name in DECODERS}
+    with ThreadPoolExecutor(max_workers=len(DECODERS)) as pool:
+        jobs = [pool.submit(write_table, decoder(batch), f"{silver_root}/{name}/{batch_name}") for name, decoder in DECODERS.items()]
+        for job in jobs:
+            job.result()
+    silver = {k.table: _silver_upto(spark, silver_root, k.table, batch_name) for k in (START_REQUEST, START_RESPONSE, STOP_REQUEST)}
     new = {name: read_table(spark, f"{silver_root}/{name}/{batch_name}") for name in DECODERS}
 
     responses = silver[START_RESPONSE.table]
@@ -79,7 +99,7 @@ def merge_log_batch(spark: SparkSession, batch: DataFrame, batch_name: str, root
     starts = sessions.start_pairs(
         responses.join(touched, "transaction_id", "left_semi"), silver[START_REQUEST.table]
     )
-    power = decode.total_power_samples(silver[METER_REQUEST.table].join(touched, "transaction_id", "left_semi"))
+    power = _power_upto(spark, root, batch_name).join(touched, "transaction_id", "left_semi")
     parking = sessions.parking_time(sessions.idle_run_durations(sessions.power_state_runs(power)))
     recomputed = sessions.charge_sessions(stops, starts, parking, keep_stop_key=True)
     unmatched_new = sessions.charge_sessions(
