@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from chargeflow.llm.chunks import ChunkEncoder, ragged_gather, row_slices
 from chargeflow.llm.texts import id_and_text
+from chargeflow.llm.worker_memory import release_memory
 
 #: How the texts of byte-level BPE vocabularies are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -201,6 +202,19 @@ def _tools_of(ranks: dict[bytes, int], key: str) -> tuple[ChunkEncoder, Decoder]
     return _tools[key]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], key: str) -> Iterator[pa.RecordBatch]:
+    encoder, decoder = _tools_of(ranks, key)
+    for batch in batches:
+        for low, high in row_slices(batch["text"], SLICE_BYTES):
+            ids, counts = encoder(batch["text"].slice(low, high - low))
+            data, sizes = decoder(ids, counts)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].slice(low, high - low), pa.array(counts, pa.int64()), binary_column(ids.view(np.uint8), 4 * counts), binary_column(data, sizes)],
+                ["doc_id", "n_tokens", "ids", "decoded"],
+            )
+        pa.default_memory_pool().release_unused()
+
+
 def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
     """Ids of every text, and the bytes that they decode to.
 
@@ -212,18 +226,10 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = _tools_of(ranks.value, rank_file)
-        for batch in batches:
-            for low, high in row_slices(batch["text"], SLICE_BYTES):
-                ids, counts = encoder(batch["text"].slice(low, high - low))
-                data, sizes = decoder(ids, counts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(low, high - low), pa.array(counts, pa.int64()), binary_column(ids.view(np.uint8), 4 * counts), binary_column(data, sizes)],
-                    ["doc_id", "n_tokens", "ids", "decoded"],
-                )
-            pa.default_memory_pool().release_unused()
+        yield from _encoded(batches, ranks.value, rank_file)
         # The worker lives on and may do other work next, which needs the memory.
         _tools.clear()
+        release_memory()
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded binary")
 

@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 
 from chargeflow.llm.shelves import KEYS, answer_keys, distinct_keys, received, send_keys, shelve
 from chargeflow.llm.words import LOWER_ASCII, mixed, window_hashes, word_table
+from chargeflow.llm.worker_memory import release_memory
 from chargeflow.operators.components import component_labels
 from chargeflow.operators.materialize import materialize
 
 BLOCK = 256
+#: Text bytes for each range of hashes: many n-grams of a text are asked for, so ranges are narrow.
+RANGE_BYTES = 8 << 20
 #: N-grams that one task compares at a time (8 bytes each).
 BIN_GRAMS = 2_000_000
 MARKS = 512
@@ -45,12 +48,12 @@ class _Sets:
     """The n-gram sets of a shelf's documents: hashes ascending within each document."""
 
     def __init__(self, table: pa.Table, words: int, percent: int) -> None:
+        release_memory()  # what the worker's last shelf left
         self.table = table.sort_by("doc_id")
         found = word_table(self.table["text"], LOWER_ASCII)
         row, counts = found.rows(), found.counts
         grams = np.zeros(len(row), np.uint64)
-        full = window_hashes(found.hashes, words)
-        grams[: len(full)] = full
+        grams[: max(0, len(row) - words + 1)] = window_hashes(found.hashes, words)
         place = np.arange(len(row)) - found.first[:-1][row]
         keep = counts[row] - place >= words
         # A text of fewer words is one n-gram of its own length.
@@ -110,7 +113,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     share its component, if they have any words; a null ``doc_id`` stays apart and has a null
     component. Other columns are ignored. N-grams are compared by 64-bit hashes.
     """
-    shelved, n_ranges = shelve(docs)
+    shelved, n_ranges = shelve(docs, RANGE_BYTES)
     by_shelf = shelved.groupBy("shelf")
 
     def send(key: tuple, table: pa.Table) -> pa.Table:

@@ -30,12 +30,12 @@ ANSWERS = "shelf int, hash_range int, answer binary"
 ANSWER_TYPES = pa.schema([("shelf", pa.int32()), ("hash_range", pa.int32()), ("answer", pa.binary())])
 
 
-def shelve(docs: DataFrame) -> tuple[DataFrame, int]:
+def shelve(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> tuple[DataFrame, int]:
     """``docs`` with a ``shelf`` column, only ``doc_id`` and ``text`` besides; and the number of hash ranges."""
     rows = id_and_text(docs)
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     shelf = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(total // SHELF_BYTES + 1)).cast("int")
-    return rows.withColumn("shelf", shelf), int(total // RANGE_BYTES + 1)
+    return rows.withColumn("shelf", shelf), int(total // range_bytes + 1)
 
 
 def send_keys(shelf: int, keys: np.ndarray, n_ranges: int, extra: np.ndarray | None = None) -> pa.Table:

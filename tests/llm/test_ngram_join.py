@@ -87,3 +87,13 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(500).selectExpr("(id * 7) % 501 a", "((id + 1) * 7) % 501 b")
     assert {r.component for r in component_labels(chain).collect()} == {0}
     assert component_labels(chain).count() == 501
+
+
+def test_narrow_hash_ranges_lose_no_link(spark, monkeypatch):
+    ranges = []
+    monkeypatch.setattr(ngram_join, "RANGE_BYTES", 2_000)
+    monkeypatch.setattr(ngram_join, "shelve", lambda *a, inner=ngram_join.shelve: ranges.append(inner(*a)) or ranges[-1])
+    rows = _rows()
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert ranges[0][1] > 5
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _expected(rows)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -90,3 +91,11 @@ def test_token_files_give_back_all_ids(spark, docs, texts):
     empty = shared_work_dir(spark, "test")
     token_files.write_token_files(docs.limit(0), path, empty, end_id=2)
     assert token_files.read_token_files(spark, empty).collect() == []
+
+
+def test_nothing_holds_the_encoder_once_the_texts_are_encoded():
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["ab"])], ["doc_id", "text"])
+    found = list(byte_bpe._encoded(iter([batch]), {bytes([i]): i for i in range(256)}, "bytes"))
+    encoder = weakref.ref(byte_bpe._tools["bytes"][0])
+    byte_bpe._tools.clear()
+    assert encoder() is None and found[0]["decoded"].to_pylist() == [b"ab"]
