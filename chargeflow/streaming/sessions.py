@@ -18,11 +18,14 @@ log has ended.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.functions.time import parse_instant
 from chargeflow.operators import decode
+from chargeflow.operators.kinds import START_REQUEST, START_RESPONSE, STOP_REQUEST
 from chargeflow.operators.sessions import session_duration, session_energy
 from chargeflow.sources.store import (
     child_dirs,
@@ -99,41 +102,48 @@ def _completion_step(root: str, wait_hours: float):
         spark = batch.sparkSession
         name = f"{batch_id:012d}"
         write_time = parse_instant(F.col("write_timestamp")).alias("write_time")
-        write_table(
-            decode.start_requests(batch).select(
-                "message_id", "meter_start", F.col("timestamp").alias("start_timestamp"), write_time
-            ),
-            f"{root}/starts/{name}/requests",
-        )
-        write_table(
-            decode.start_responses(batch).select("message_id", "charge_point_id", "transaction_id", write_time),
-            f"{root}/starts/{name}/responses",
-        )
         waiting = _waiting(spark, root, name)
-        pending = waiting["pending"].unionByName(
-            decode.stop_requests(batch).select(
-                "transaction_id", "meter_stop", F.col("timestamp").alias("stop_timestamp"), write_time
-            )
+        # Starts and stops are a small part of the log, so one pass over the batch sets them aside.
+        told = batch.where(START_REQUEST.matches() | START_RESPONSE.matches() | STOP_REQUEST.matches()).persist()
+        new_stops = decode.stop_requests(told).select(
+            "transaction_id", "meter_stop", F.col("timestamp").alias("stop_timestamp"), write_time
         )
-        mark = (
-            waiting["mark"]
+        pending = waiting["pending"].unionByName(new_stops).persist()
+        new = {
+            f"{root}/starts/{name}/requests": decode.start_requests(told).select(
+                "message_id", "meter_start", F.col("timestamp").alias("start_timestamp"), write_time
+            ),
+            f"{root}/starts/{name}/responses": decode.start_responses(told).select(
+                "message_id", "charge_point_id", "transaction_id", write_time
+            ),
+            f"{root}/waiting/{name}/mark": waiting["mark"]
             .unionByName(batch.select(write_time.alias("high_water")))
-            .groupBy()
-            .agg(F.max("high_water").alias("high_water"))
-        )
-        high_water = mark.collect()[0]["high_water"]
-        if high_water is None:
-            ready_flag = F.lit(False)
-        else:
-            ready_flag = F.col("write_time") + F.expr(f"INTERVAL {int(wait_hours * 3600)} SECONDS") <= F.lit(high_water)
-        requests, responses = _starts(spark, root, name)
-        write_table(_emit(pending.where(ready_flag), responses, requests, wait_hours), f"{root}/emitted/{name}")
-        write_table(pending.where(~ready_flag), f"{root}/waiting/{name}/pending")
-        write_table(mark, f"{root}/waiting/{name}/mark")
+            .agg(F.max("high_water").alias("high_water")),
+        }
+        try:
+            _write_small(new)
+            high_water = read_table(spark, f"{root}/waiting/{name}/mark").first()["high_water"]
+            if high_water is None:
+                ready_flag = F.lit(False)
+            else:
+                ready_flag = F.col("write_time") + F.expr(f"INTERVAL {int(wait_hours * 3600)} SECONDS") <= F.lit(high_water)
+            requests, responses = _starts(spark, root, name)
+            emitted = _emit(pending.where(ready_flag), responses, requests, wait_hours)
+            _write_small({f"{root}/emitted/{name}": emitted, f"{root}/waiting/{name}/pending": pending.where(~ready_flag)})
+        finally:
+            pending.unpersist()
+            told.unpersist()
 
     return step
 
 
+def _write_small(tables: dict[str, DataFrame]) -> None:
+    """Write the tables side by side, each in as few files as its size needs: later batches open them all."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for job in [pool.submit(write_table, df.hint("rebalance"), folder) for folder, df in tables.items()]:
+            job.result()
+
+
 def stream_session_completion(
     spark: SparkSession,
     log_location: str,

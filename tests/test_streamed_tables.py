@@ -8,7 +8,8 @@ import os
 import pandas as pd
 
 from chargeflow.sources.tables import LOG_COLUMNS
-from chargeflow.streaming import alerts, connector_state, site_power
+from chargeflow.sources.store import current_version_dir
+from chargeflow.streaming import alerts, connector_state, sessions, site_power
 
 
 def _arrive(spark, folder, batches):
@@ -66,3 +67,26 @@ def test_the_registry_is_computed_once_for_all_batches(spark, tmp_path):
     site_power.stream_site_power(spark, log, registry, f"{tmp_path}/windows", f"{tmp_path}/checkpoint", files_per_batch=1)
     assert [(r.site_id, r.samples, r.mean_w) for r in site_power.site_power_table(spark, f"{tmp_path}/windows").collect()] == [(7, 3, 7.5)]
     assert computed.value == 1
+
+
+def test_a_batch_of_many_files_leaves_few_and_each_stop_meets_its_start(spark, tmp_path):
+    def message(n, kind, action, hour, **body):
+        return (f"{action}{n}", kind, "cp1", action, f"2026-03-01T{hour:02}:00:00Z", json.dumps(body))
+
+    def transaction(n):
+        return [
+            message(n, "2", "StartTransaction", 1, meter_start=1000 * n, timestamp="2026-03-01T01:00:00Z"),
+            message(n, "3", "StartTransaction", 1, transaction_id=n),
+            message(n, "2", "StopTransaction", 3, transaction_id=n, meter_stop=3000 * n, timestamp="2026-03-01T03:00:00Z"),
+        ]
+
+    # A later message ends the wait of the first stops; the last stop still waits at the end.
+    log = _arrive(spark, f"{tmp_path}/log", [*map(transaction, range(1, 9)), [message(0, "2", "Heartbeat", 12)], [message(9, "2", "StopTransaction", 12, transaction_id=9)]])
+    root = f"{tmp_path}/sessions"
+    sessions.stream_session_completion(spark, log, root, f"{tmp_path}/checkpoint", files_per_batch=8)
+    assert {r.transaction_id: r.total_energy for r in sessions.emitted_sessions(spark, root).collect()} == {n: 2.0 * n for n in range(1, 9)}
+    sessions.flush_pending_stops(spark, root)
+    assert sessions.emitted_sessions(spark, root).count() == 9
+    for part in ("starts/000000000000/requests", "starts/000000000000/responses", "waiting/000000000000/pending"):
+        files = os.listdir(current_version_dir(spark, f"{root}/{part}"))
+        assert len([f for f in files if f.endswith(".parquet")]) == 1
