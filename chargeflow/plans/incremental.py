@@ -94,7 +94,10 @@ def merge_log_batch(spark: SparkSession, batch: DataFrame, batch_name: str, root
         )
         .where(F.col("transaction_id").isNotNull())
         .distinct()
+        .persist()
     )
+    # Counted, its size is known: joins then send these few ids to the stored tables, and not all of those through a shuffle.
+    touched.count()
     stops = silver[STOP_REQUEST.table].join(touched, "transaction_id", "left_semi")
     starts = sessions.start_pairs(
         responses.join(touched, "transaction_id", "left_semi"), silver[START_REQUEST.table]
@@ -116,6 +119,7 @@ def merge_log_batch(spark: SparkSession, batch: DataFrame, batch_name: str, root
         ).where(~(F.col("stop_transaction_id").isNull() & (F.col("_batch") == batch_name)))
         fresh = kept.unionByName(fresh)
     write_table(fresh, f"{root}/gold/{batch_name}")
+    touched.unpersist()
     return current_sessions(spark, root)
 
 

@@ -21,7 +21,8 @@ def test_parking_time_of_a_session_over_two_days(spark, tmp_path, monkeypatch):
     start = [message(1, 3, "StartTransaction", {"transaction_id": 1, "id_tag_info": {"status": "Accepted"}})]
     stop = [message(2, 2, "StopTransaction", {"transaction_id": 1, "meter_stop": 5, "timestamp": "2026-03-02T11:00:00Z"})]
     days = {"2026-03-01": [*start, idle(1, 20)], "2026-03-02": [idle(2, "06"), *stop]}
-    read = []
+    read, sources = [], {}
+    monkeypatch.setattr(incremental, "write_table", lambda df, at, inner=incremental.write_table: sources.update({at: df.inputFiles()}) or inner(df, at))
     monkeypatch.setattr(incremental, "read_table", lambda s, at, inner=incremental.read_table: read.append(at) or inner(s, at))
     for day, rows in days.items():
         read.clear()
@@ -31,3 +32,5 @@ def test_parking_time_of_a_session_over_two_days(spark, tmp_path, monkeypatch):
     assert not any("MeterValues" in at and at.endswith("2026-03-01") for at in read)
     stored = spark.read.parquet(incremental.current_version_dir(spark, f"{tmp_path}/power/2026-03-01"))
     assert stored.columns == ["transaction_id", "timestamp", "value"] and stored.count() == 1
+    # The day's ids are computed once; the joins that need them don't read its samples again.
+    assert not any("MeterValues" in file for file in sources[f"{tmp_path}/gold/2026-03-02"])
